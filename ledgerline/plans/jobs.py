@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.operators import lookups, reports, routines, views
+from ledgerline.operators import lookups, quality, reports, routines, views
 from ledgerline.sources.tables import load_bank
 
 AS_OF = dt.date(2023, 12, 31)
@@ -122,3 +122,35 @@ def run_requests_by_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_all_feedback(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lookups.all_feedback(load_bank(spark, tables_dir))
+
+
+def run_check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.check_not_null(load_bank(spark, tables_dir))
+
+
+def run_check_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.check_types(load_bank(spark, tables_dir))
+
+
+def run_check_enums(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.check_enums(load_bank(spark, tables_dir))
+
+
+def run_check_formats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.check_formats(load_bank(spark, tables_dir))
+
+
+def run_check_primary_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.check_primary_key(load_bank(spark, tables_dir))
+
+
+def run_check_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.check_unique(load_bank(spark, tables_dir))
+
+
+def run_check_foreign_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.check_foreign_keys(load_bank(spark, tables_dir))
+
+
+def run_bank_integrity_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.bank_integrity_audit(load_bank(spark, tables_dir))
