@@ -54,12 +54,14 @@ def requests_by_status(db: BankTables, statuses: Sequence[str]) -> DataFrame:
 
 def customer_by_id(db: BankTables, ids: DataFrame) -> DataFrame:
     """Customer rows for a batch of ids; repeated ids give one row."""
-    return db.customers.join(ids.select("customer_id").distinct(), "customer_id", "left_semi")
+    return (db.customers.join(ids.select("customer_id").distinct(), "customer_id", "left_semi")
+            .select(*db.customers.columns))
 
 
 def employees_of_branch(db: BankTables, branches: DataFrame) -> DataFrame:
     """Employee rows of a batch of branch ids."""
-    return db.employees.join(branches.select("branch_id").distinct(), "branch_id", "left_semi")
+    return (db.employees.join(branches.select("branch_id").distinct(), "branch_id", "left_semi")
+            .select(*db.employees.columns))
 
 
 def all_feedback(db: BankTables) -> DataFrame:

@@ -154,3 +154,8 @@ def run_check_foreign_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_bank_integrity_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.bank_integrity_audit(load_bank(spark, tables_dir))
+
+
+def run_transaction_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return views.transaction_history(load_bank(spark, tables_dir))
+
