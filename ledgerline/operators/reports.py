@@ -286,3 +286,30 @@ def card_specialists_by_branch(db: BankTables) -> DataFrame:
     return (specialists.join(db.branches.select("branch_id", "branch_name"), "branch_id")
             .select("branch_id", "branch_name", reversed_name().alias("specialist_name"))
             .distinct())
+
+
+def card_validity_mismatches(db: BankTables) -> DataFrame:
+    """Cards whose validity disagrees with their account's status.
+
+    ``Open`` accounts need valid cards, ``Closed`` and ``Frozen`` accounts
+    invalid ones; NULL validity always disagrees. Other statuses are not judged.
+    """
+    status = F.col("account_status")
+    validity = F.col("validity")
+    wrong = (((status == "Open") & ~F.coalesce(validity, F.lit(False)))
+             | (status.isin("Closed", "Frozen") & F.coalesce(validity, F.lit(True))))
+    return (db.bank_cards.select("card_id", "account_id", "validity")
+            .join(db.accounts.select("account_id", "account_status"), "account_id")
+            .filter(wrong)
+            .select("card_id", "account_id", "account_status", "validity"))
+
+
+def monthly_transaction_counts(db: BankTables) -> DataFrame:
+    """Distinct transactions per customer and calendar month."""
+    per_card = (db.card_transactions.select("transaction_id", "bank_card_id", "date").distinct()
+                .groupBy("bank_card_id", F.year("date").alias("year"),
+                         F.month("date").alias("month"))
+                .agg(F.count(F.lit(1)).alias("_n")))
+    return (per_card.join(card_owners(db), "bank_card_id")
+            .groupBy("customer_id", "year", "month")
+            .agg(F.sum("_n").cast("long").alias("transaction_count")))

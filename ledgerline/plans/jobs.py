@@ -12,9 +12,15 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerline.operators import lookups, quality, reports, routines, views
-from ledgerline.sources.tables import load_bank
+from ledgerline.schema import BANK_TABLES
+
+from ledgerline.operators import lookups, posting, quality, reports, routines, views
+from ledgerline.plans import snapshots
+from ledgerline.session import new_run_dir
+from ledgerline.sources import clustered, dumps
+from ledgerline.sources.tables import load_bank, read_named
 
 AS_OF = dt.date(2023, 12, 31)
 
@@ -159,3 +165,139 @@ def run_bank_integrity_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_transaction_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return views.transaction_history(load_bank(spark, tables_dir))
 
+
+
+def materialize(spark: SparkSession, df: DataFrame, run_dir: str, name: str) -> DataFrame:
+    """Write ``df`` under the run folder and read it back, cutting its lineage."""
+    path = f"{run_dir}/{name}"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def post_and_publish(spark: SparkSession, tables_dir: str) -> tuple[str, DataFrame]:
+    """Post the whole transactions table in order and publish the new snapshot.
+
+    The folded outcomes are written once; the new accounts, cards and posted
+    transactions are derived from that file, written into a snapshot folder
+    and published together. Returns the snapshot folder and the folded rows.
+    """
+    db = load_bank(spark, tables_dir)
+    run_dir = new_run_dir(spark, "post-transactions")
+    folded = materialize(spark, posting.fold_outcomes(
+        posting.prepare_commands(db, db.card_transactions)), run_dir, "folded")
+    new_db = posting.new_snapshot(db, db.card_transactions, folded)
+    snapshot = f"{run_dir}/snapshot"
+    snapshots.publish(spark, snapshot, {
+        "accounts": new_db.accounts, "bank_cards": new_db.bank_cards,
+        "card_transactions": new_db.card_transactions})
+    return snapshot, folded
+
+
+def run_post_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _, folded = post_and_publish(spark, tables_dir)
+    return posting.outcomes_view(folded)
+
+
+def run_reconcile_account_balances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _, folded = post_and_publish(spark, tables_dir)
+    return posting.account_results(load_bank(spark, tables_dir), folded)
+
+
+def run_card_validity_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.card_validity_mismatches(load_bank(spark, tables_dir))
+
+
+def run_monthly_transaction_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.monthly_transaction_counts(load_bank(spark, tables_dir))
+
+
+def run_read_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_named(spark, tables_dir, "card_transactions")
+
+
+def run_ingest_insert_dump(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parse the dump lines; unparsable lines are written aside under the run folder."""
+    pairs, rejects = dumps.parse_dump(read_named(spark, tables_dir, "dump_lines"))
+    run_dir = new_run_dir(spark, "ingest-dump")
+    rejects.write.mode("overwrite").parquet(f"{run_dir}/rejects")
+    return pairs
+
+
+def run_assign_serial_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number incoming counterpart tuples after the largest existing counterpart id."""
+    db = load_bank(spark, tables_dir)
+    incoming = dumps.tuple_lines(read_named(spark, tables_dir, "dump_lines"),
+                                 "Transaction_counterparts.sql").select("line_id")
+    largest = db.counterparts.agg(F.max("counterpart_id")).first()[0] or 0
+    return dumps.assign_serial_ids(incoming, "line_id", largest + 1).select(
+        "line_id", "assigned_id")
+
+
+def run_write_clustered_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    db = load_bank(spark, tables_dir)
+    path = f"{new_run_dir(spark, 'clustered')}/card_transactions"
+    clustered.write_clustered_transactions(db.card_transactions, path)
+    return spark.read.parquet(path)
+
+
+def run_quarantine_invalid_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Audit every table, then write its clean rows and its quarantined rows with their rules."""
+    status, distinct_db = quality.quarantine_invalid_rows(load_bank(spark, tables_dir))
+    run_dir = new_run_dir(spark, "quarantine")
+    status = materialize(spark, status, run_dir, "status")
+    for name in BANK_TABLES:
+        clean, bad = quality.split_table(distinct_db, status, name)
+        clean.write.mode("overwrite").parquet(f"{run_dir}/clean/{name}")
+        bad.write.mode("overwrite").parquet(f"{run_dir}/quarantined/{name}")
+    return status
+
+
+REPORT_PACK = {
+    "recent_transactions": lambda db, as_of: reports.recent_transactions(db, as_of, months=1),
+    "top_monthly_withdrawals": lambda db, as_of: reports.top_monthly_withdrawals(db, as_of.year),
+    "above_average_accounts": lambda db, as_of: reports.above_average_accounts(db),
+    "request_counts_by_customer": lambda db, as_of: reports.request_counts_by_customer(db),
+    "accounts_without_cards": lambda db, as_of: reports.accounts_without_cards(db),
+    "least_active_accounts": lambda db, as_of: reports.least_active_accounts(db, as_of, 3, 10),
+    "counterpart_activity": lambda db, as_of: reports.counterpart_activity(db, as_of.year),
+    "transactions_by_card_type": lambda db, as_of: reports.transactions_by_card_type(db, as_of, 6),
+    "balance_stats_by_currency": lambda db, as_of: reports.balance_stats_by_currency(db),
+    "local_branches_for_customers": lambda db, as_of: reports.local_branches_for_customers(db),
+    "open_requests_by_branch": lambda db, as_of: reports.open_requests_by_branch(db),
+    "balance_by_branch": lambda db, as_of: reports.balance_by_branch(db),
+    "frozen_accounts": lambda db, as_of: reports.frozen_accounts(db),
+    "low_rated_employees": lambda db, as_of: reports.low_rated_employees(db, "3.5"),
+    "most_active_customers": lambda db, as_of: reports.most_active_customers(db, as_of, 1, 5),
+    "idle_employees": lambda db, as_of: reports.idle_employees(db, as_of, 6),
+    "slow_resolutions": lambda db, as_of: reports.slow_resolutions(db, 20),
+    "internal_transactions": lambda db, as_of: reports.internal_transactions(db),
+    "longest_standing_customers": lambda db, as_of: reports.longest_standing_customers(db, 10),
+    "card_specialists_by_branch": lambda db, as_of: reports.card_specialists_by_branch(db),
+    "transaction_history": lambda db, as_of: views.transaction_history(db),
+    "top_customers": lambda db, as_of: views.top_customers(db),
+    "employee_feedback_summary": lambda db, as_of: views.employee_feedback_summary(db),
+}
+
+
+def bank_report_pack(spark: SparkSession, db, as_of: dt.date, out_dir: str) -> DataFrame:
+    """Write the twenty reports and three views, one folder each, and list what was written.
+
+    The transaction table is deduplicated once and materialized under the run
+    folder, so the many reports over it share one clean copy instead of each
+    repeating the scan and the de-duplication.
+    """
+    facts = materialize(spark, db.card_transactions.dropDuplicates(["transaction_id"]),
+                        out_dir, "_facts")
+    db = db.replace(card_transactions=facts)
+    written = []
+    for name, report in REPORT_PACK.items():
+        path = f"{out_dir}/{name}"
+        report(db, as_of).write.mode("overwrite").parquet(path)
+        written.append((name, as_of, path))
+    listing = spark.createDataFrame(written, "report string, as_of date, path string")
+    return listing
+
+
+def run_bank_report_pack(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run_dir = new_run_dir(spark, "report-pack")
+    return bank_report_pack(spark, load_bank(spark, tables_dir), AS_OF, run_dir)
