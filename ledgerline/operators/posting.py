@@ -43,7 +43,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions.joins import salted_join
+from ledgerline.functions.joins import broadcast_if_small, salted_join
 from ledgerline.sources.tables import BankTables
 
 # |balance| must stay below 10^8 (decimal(10,2)), i.e. 10^10 cents.
@@ -52,7 +52,9 @@ BALANCE_LIMIT_CENTS = 10 ** 10
 OUTCOME_COLUMNS = ["transaction_id", "account_id", "status", "reason", "balance_after"]
 
 _FOLD_SCHEMA = ("transaction_id long, account_id long, status string, reason string, "
-                "balance_after_cents long, posted boolean, is_credit boolean, amount_cents long")
+                "balance_after_cents long, posted boolean, is_credit boolean, amount_cents long, "
+                "transaction_type_id long, bank_card_id long, date date, amount decimal(7,2), "
+                "counterpart_id long")
 
 
 def _cents(col: str) -> F.Column:
@@ -71,11 +73,32 @@ def new_card_validity(initial: F.Column, has_posted: F.Column, status: F.Column)
     return F.when(has_posted, synced).otherwise(initial)
 
 
+def _unknown_counterparts(db: BankTables, cmds: DataFrame) -> DataFrame:
+    """Counterpart ids referenced by commands but missing from the counterparts table.
+
+    The referenced ids are reduced to distinct values first (partial
+    aggregation, so counterpart 1 costs one row per map task); orphans are
+    rare, so the result is broadcast when its size check allows.
+    """
+    referenced = cmds.select("counterpart_id").filter(F.col("counterpart_id").isNotNull()).distinct()
+    unknown = (referenced.join(db.counterparts.select("counterpart_id"), "counterpart_id",
+                               "left_anti")
+               .withColumn("_cp_unknown", F.lit(True)))
+    return broadcast_if_small(unknown)
+
+
+PASS_THROUGH = ["transaction_type_id", "bank_card_id", "date", "amount", "counterpart_id"]
+
+
 def prepare_commands(db: BankTables, commands: DataFrame) -> DataFrame:
-    """Commands with every order-independent fact attached, one row per transaction_id."""
-    cmds = commands.dropDuplicates(["transaction_id"]).select(
-        "transaction_id", "transaction_type_id", "bank_card_id", "amount", "counterpart_id")
-    types = F.broadcast(db.transaction_types.select(
+    """Commands with every order-independent fact attached.
+
+    Replayed copies of a transaction are kept here and dropped inside the
+    fold, where they arrive next to each other; this saves a shuffle of the
+    whole fact table.
+    """
+    cmds = commands.select("transaction_id", *PASS_THROUGH)
+    types = F.broadcast(db.transaction_types.select(  # a fixed handful of rows
         "transaction_type_id", "is_positive", F.lit(True).alias("_type_known")))
     cards = (db.bank_cards.select(F.col("card_id").alias("bank_card_id"), "account_id",
                                   F.col("validity").alias("card_validity"))
@@ -84,42 +107,54 @@ def prepare_commands(db: BankTables, commands: DataFrame) -> DataFrame:
                                       F.lit(True).alias("_account_known")),
                    "account_id", "left")
              .withColumn("_card_known", F.lit(True)))
-    counterparts = db.counterparts.select("counterpart_id", F.lit(True).alias("_cp_known"))
     rows = cmds.join(types, "transaction_type_id", "left")
-    # Card 1 and counterpart 1 each hold a large share of commands: salted joins.
+    # Card 1 carries a large share of the commands: salted join on the card.
     rows = salted_join(rows, cards, "bank_card_id", "left", spread_by="transaction_id")
-    rows = salted_join(rows, counterparts, "counterpart_id", "left", spread_by="transaction_id")
+    rows = rows.join(_unknown_counterparts(db, cmds), "counterpart_id", "left")
     unknown = (F.col("_card_known").isNull() | F.col("_account_known").isNull()
-               | F.col("_type_known").isNull()
-               | (F.col("counterpart_id").isNotNull() & F.col("_cp_known").isNull()))
+               | F.col("_type_known").isNull() | F.col("_cp_unknown").isNotNull())
     error = (F.when(unknown, F.lit("unknown_reference"))
              .when(F.col("amount").isNull(), F.lit("missing_value")))
     return rows.select(
-        "transaction_id", "account_id", "bank_card_id", "account_status", "opening_cents",
-        "card_validity", F.coalesce(F.col("is_positive"), F.lit(False)).alias("is_credit"),
+        "transaction_id", "account_id", "account_status", "opening_cents", "card_validity",
+        F.coalesce(F.col("is_positive"), F.lit(False)).alias("is_credit"),
         _cents("amount").alias("amount_cents"), error.alias("static_error"),
-        F.col("_account_known").isNotNull().alias("account_known"))
+        F.col("_account_known").isNotNull().alias("account_known"), *PASS_THROUGH)
+
+
+# Columns the fold reads row by row; the others pass through as Arrow columns.
+_FOLD_READS = ["transaction_id", "account_id", "account_status", "opening_cents", "card_validity",
+               "is_credit", "amount_cents", "static_error"]
 
 
 def _fold_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Fold sorted commands account by account, carrying state across batches."""
     current = None
+    last_id = None
     balance = 0
     has_posted = False
     for batch in batches:
-        cols = batch.to_pydict()
+        cols = {c: batch.column(c).to_pylist() for c in _FOLD_READS}
         n = batch.num_rows
         out_status = [None] * n
         out_reason = [None] * n
         out_balance = np.zeros(n, dtype=np.int64)
         out_posted = np.zeros(n, dtype=bool)
+        keep = np.ones(n, dtype=bool)
         accounts = cols["account_id"]
+        ids = cols["transaction_id"]
         for i in range(n):
             account = accounts[i]
             if account != current:
                 current = account
+                last_id = None
                 balance = cols["opening_cents"][i]
                 has_posted = False
+            if ids[i] == last_id:
+                # A replayed copy of the previous command: already judged.
+                keep[i] = False
+                continue
+            last_id = ids[i]
             error = cols["static_error"][i]
             if error is not None:
                 out_status[i], out_reason[i] = "error", error
@@ -152,27 +187,31 @@ def _fold_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                         out_status[i] = "posted"
                         out_posted[i] = True
             out_balance[i] = balance
-        yield pa.RecordBatch.from_arrays(
+        out = pa.RecordBatch.from_arrays(
             [batch.column("transaction_id"), batch.column("account_id"),
              pa.array(out_status, pa.string()), pa.array(out_reason, pa.string()),
              pa.array(out_balance, pa.int64()), pa.array(out_posted, pa.bool_()),
-             batch.column("is_credit"), batch.column("amount_cents")],
+             batch.column("is_credit"), batch.column("amount_cents"),
+             *[batch.column(c) for c in PASS_THROUGH]],
             names=["transaction_id", "account_id", "status", "reason", "balance_after_cents",
-                   "posted", "is_credit", "amount_cents"])
+                   "posted", "is_credit", "amount_cents", *PASS_THROUGH])
+        yield out if keep.all() else out.filter(pa.array(keep))
 
 
 def fold_outcomes(prepared: DataFrame) -> DataFrame:
     """Per-command outcomes, with ``posted``, ``is_credit`` and ``amount_cents`` kept."""
     known = prepared.filter(F.col("account_known"))
     folded = (known.select("transaction_id", "account_id", "account_status", "opening_cents",
-                           "card_validity", "is_credit", "amount_cents", "static_error")
+                           "card_validity", "is_credit", "amount_cents", "static_error",
+                           *PASS_THROUGH)
               .repartition("account_id")
               .sortWithinPartitions("account_id", "transaction_id")
               .mapInArrow(_fold_batches, _FOLD_SCHEMA))
-    orphans = prepared.filter(~F.col("account_known")).select(
+    # Commands of unknown cards or accounts are rare and need no fold.
+    orphans = prepared.filter(~F.col("account_known")).dropDuplicates(["transaction_id"]).select(
         "transaction_id", "account_id", F.lit("error").alias("status"),
         F.col("static_error").alias("reason"), F.lit(None).cast("long").alias("balance_after_cents"),
-        F.lit(False).alias("posted"), "is_credit", "amount_cents")
+        F.lit(False).alias("posted"), "is_credit", "amount_cents", *PASS_THROUGH)
     return folded.unionByName(orphans)
 
 
@@ -222,10 +261,7 @@ def new_snapshot(db: BankTables, commands: DataFrame, folded: DataFrame,
                  F.col("validity"), F.coalesce(F.col("_has_posted"), F.lit(False)),
                  F.col("account_status")))
              .select(*db.bank_cards.columns))
-    posted_ids = folded.filter(F.col("posted")).select("transaction_id")
-    posted_rows = (commands.dropDuplicates(["transaction_id"])
-                   .join(posted_ids, "transaction_id", "left_semi")
-                   .select(*db.card_transactions.columns))
+    posted_rows = folded.filter(F.col("posted")).select(*db.card_transactions.columns)
     base = ledger if ledger is not None else db.card_transactions.limit(0)
     return db.replace(accounts=accounts, bank_cards=cards,
                       card_transactions=base.unionByName(posted_rows))
