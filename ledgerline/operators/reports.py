@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import in_year, since
-from ledgerline.functions.joins import broadcast_if_small, salted_join
+from ledgerline.functions.joins import dimension_join
 from ledgerline.functions.numeric import mean_at_most, round_mean
 from ledgerline.functions.spine import card_owners, distinct_transactions, transactions_with_owner
 from ledgerline.functions.text import full_name, reversed_name
@@ -158,19 +158,11 @@ def balance_stats_by_currency(db: BankTables) -> DataFrame:
                         .alias("avg_balance"), "max_balance")
 
 
-def _dimension_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Broadcast ``dim`` when its size allows, else a salted shuffle join."""
-    small = broadcast_if_small(dim)
-    if small is not dim:
-        return fact.join(small, key, how)
-    return salted_join(fact, dim, key, how)
-
-
 def local_branches_for_customers(db: BankTables) -> DataFrame:
     """Every customer paired with each branch of the customer's city."""
     customers = db.customers.select("city_id", "first_name", "last_name")
     branches = db.branches.select("city_id", "branch_name")
-    return (_dimension_join(customers, branches, "city_id")
+    return (dimension_join(customers, branches, "city_id")
             .select(reversed_name().alias("customer_name"),
                     F.col("branch_name").alias("available_branch")))
 
