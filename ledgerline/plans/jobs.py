@@ -220,7 +220,32 @@ def run_ingest_insert_dump(spark: SparkSession, tables_dir: str) -> DataFrame:
     pairs, rejects = dumps.parse_dump(read_named(spark, tables_dir, "dump_lines"))
     run_dir = new_run_dir(spark, "ingest-dump")
     rejects.write.mode("overwrite").parquet(f"{run_dir}/rejects")
-    return pairs
+    return pairs.select("line_id", "column_name", "value")
+
+
+def run_load_insert_dump(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the transaction dump lines as typed card-transaction rows with fresh ids.
+
+    Every tuple line gets the next id after the largest stored transaction id
+    (rejected lines use theirs up too); lines whose values do not fit the
+    declared types are written aside with their reason. Returns the loaded rows,
+    each with the row-local table rules it breaks (empty when none).
+    """
+    db = load_bank(spark, tables_dir)
+    pairs, unparsed = dumps.parse_dump(read_named(spark, tables_dir, "dump_lines"))
+    largest = db.card_transactions.agg(F.max("transaction_id")).first()[0] or 0
+    rows, rejects = dumps.typed_rows(pairs, "card_transactions", largest + 1)
+    run_dir = new_run_dir(spark, "load-dump")
+    rejects.write.mode("overwrite").parquet(f"{run_dir}/rejects")
+    unparsed.write.mode("overwrite").parquet(f"{run_dir}/unparsed")
+    rows = materialize(spark, rows, run_dir, "rows")
+    violations = quality.row_rule_violations(rows, "card_transactions",
+                                             ["not_null", "type", "enum", "format"])
+    broken = violations.groupBy("row_id").agg(F.array_sort(F.collect_set(
+        F.concat_ws(":", "rule", "column_name"))).alias("broken_rules"))
+    return (rows.join(broken.withColumnRenamed("row_id", "transaction_id"), "transaction_id", "left")
+            .withColumn("broken_rules", F.coalesce(F.col("broken_rules"),
+                                                   F.array().cast("array<string>"))))
 
 
 def run_assign_serial_ids(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -72,3 +72,21 @@ def test_every_parsed_line_has_all_its_columns(spark, sub):
               "Feedback.sql": 5}
     for line_id, cols in per_line.items():
         assert len(cols) == widths[files[line_id]]
+
+
+def test_typed_rows_number_first_then_reject(spark):
+    # Made-up transaction lines: a good one, an impossible date, an amount
+    # beyond decimal(7,2), and extra decimal places that round.
+    lines = spark.createDataFrame([
+        (1, "t.sql", 1, "insert into Transactions (transaction_type_id, bank_card_id, date, amount, counterpart_id) values"),
+        (2, "t.sql", 2, "(1, 5, '2023-01-02', 10.50, null),"),
+        (3, "t.sql", 3, "(1, 5, '2023-11-31', 10.50, null),"),
+        (4, "t.sql", 4, "(2, 6, '2023-01-03', 123456.00, 7),"),
+        (5, "t.sql", 5, "(2, 6, '2023-01-04', 1.005, 7);"),
+    ], SCHEMAS["dump_lines"])
+    pairs, _ = dumps.parse_dump(lines)
+    rows, rejects = dumps.typed_rows(pairs, "card_transactions", 100)
+    got = sorted(tuple(r) for r in rows.collect())
+    assert [(r[0], str(r[4])) for r in got] == [(100, "10.50"), (103, "1.01")]
+    assert sorted((r.assigned_id, r.reason) for r in rejects.collect()) == [
+        (101, "type:date"), (102, "type:amount")]
