@@ -218,3 +218,14 @@ def split_table(clean_db: BankTables, status: DataFrame, table: str) -> tuple[Da
     clean = joined.filter(F.col("rules").isNull()).drop("_rid", "rules")
     bad = joined.filter(F.col("rules").isNotNull()).drop("_rid")
     return clean, bad
+
+
+def marked_table(clean_db: BankTables, status: DataFrame, table: str) -> DataFrame:
+    """One de-duplicated table with ``quarantined`` and ``rules`` on every row."""
+    key = id_column(table)
+    marks = (status.filter((F.col("table_name") == table) & F.col("quarantined"))
+             .select(F.col("row_id").alias("_rid"), "rules"))
+    rows = clean_db.table(table)
+    return (rows.join(marks, rows[key].eqNullSafe(marks["_rid"]), "left").drop("_rid")
+            .withColumn("quarantined", F.col("rules").isNotNull())
+            .withColumn("rules", F.coalesce(F.col("rules"), F.array().cast("array<string>"))))

@@ -266,14 +266,18 @@ def run_write_clustered_transactions(spark: SparkSession, tables_dir: str) -> Da
 
 
 def run_quarantine_invalid_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Audit every table, then write its clean rows and its quarantined rows with their rules."""
+    """Audit every table, then write its clean rows and its quarantined rows with their rules.
+
+    Each table lands in one folder partitioned by ``quarantined``, so readers
+    take ``quarantined=false`` for clean rows and partition pruning skips the rest.
+    """
     status, distinct_db = quality.quarantine_invalid_rows(load_bank(spark, tables_dir))
     run_dir = new_run_dir(spark, "quarantine")
     status = materialize(spark, status, run_dir, "status")
+    # One pass per table writes both halves: <table>/quarantined=false and =true.
     for name in BANK_TABLES:
-        clean, bad = quality.split_table(distinct_db, status, name)
-        clean.write.mode("overwrite").parquet(f"{run_dir}/clean/{name}")
-        bad.write.mode("overwrite").parquet(f"{run_dir}/quarantined/{name}")
+        (quality.marked_table(distinct_db, status, name)
+         .write.mode("overwrite").partitionBy("quarantined").parquet(f"{run_dir}/{name}"))
     return status
 
 

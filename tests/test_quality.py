@@ -36,3 +36,14 @@ def test_every_violation_names_an_existing_row(odd):
         ghost = (audit.filter(f"table_name = '{name}'").select("row_id")
                  .join(ids.withColumnRenamed(id_column(name), "row_id"), "row_id", "left_anti"))
         assert ghost.count() == 0
+
+
+def test_marked_table_flags_exactly_the_audited_rows(odd):
+    status, distinct_db = quality.quarantine_invalid_rows(odd)
+    marked = quality.marked_table(distinct_db, status, "accounts")
+    assert marked.count() == odd.accounts.distinct().count()
+    flagged = {r.account_id for r in marked.filter("quarantined").select("account_id").collect()}
+    audited = {r.row_id for r in quality.bank_integrity_audit(distinct_db)
+               .filter("table_name = 'accounts'").select("row_id").collect()}
+    assert flagged == audited
+    assert marked.filter("quarantined AND size(rules) = 0").count() == 0
