@@ -10,6 +10,7 @@ root (see ``ledgerline.session``).
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -308,23 +309,28 @@ REPORT_PACK = {
 }
 
 
-def bank_report_pack(spark: SparkSession, db, as_of: dt.date, out_dir: str) -> DataFrame:
+def bank_report_pack(spark: SparkSession, db, as_of: dt.date, out_dir: str,
+                     concurrent_jobs: int = 4) -> DataFrame:
     """Write the twenty reports and three views, one folder each, and list what was written.
 
     The transaction table is deduplicated once and materialized under the run
     folder, so the many reports over it share one clean copy instead of each
-    repeating the scan and the de-duplication.
+    repeating the scan and the de-duplication. Reports are independent, so up
+    to ``concurrent_jobs`` of them are submitted at once and share the cluster.
     """
     facts = materialize(spark, db.card_transactions.dropDuplicates(["transaction_id"]),
                         out_dir, "_facts")
     db = db.replace(card_transactions=facts)
-    written = []
-    for name, report in REPORT_PACK.items():
+
+    def write(item):
+        name, report = item
         path = f"{out_dir}/{name}"
         report(db, as_of).write.mode("overwrite").parquet(path)
-        written.append((name, as_of, path))
-    listing = spark.createDataFrame(written, "report string, as_of date, path string")
-    return listing
+        return name, as_of, path
+
+    with ThreadPoolExecutor(max_workers=concurrent_jobs) as pool:
+        written = list(pool.map(write, REPORT_PACK.items()))
+    return spark.createDataFrame(written, "report string, as_of date, path string")
 
 
 def run_bank_report_pack(spark: SparkSession, tables_dir: str) -> DataFrame:

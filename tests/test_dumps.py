@@ -90,3 +90,86 @@ def test_typed_rows_number_first_then_reject(spark):
     assert [(r[0], str(r[4])) for r in got] == [(100, "10.50"), (103, "1.01")]
     assert sorted((r.assigned_id, r.reason) for r in rejects.collect()) == [
         (101, "type:date"), (102, "type:amount")]
+
+
+def _scan_tuple(text):
+    """A hand-written character scanner for one tuple text, or None when it does not parse."""
+    s = text.strip()
+    if not (s.startswith("(") and s.endswith(")")):
+        return None
+    vals, i = [], 1
+    while True:
+        while i < len(s) and s[i] == " ":
+            i += 1
+        if i >= len(s):
+            return None
+        if s[i] == "'":
+            j, buf = i + 1, []
+            while True:
+                if j >= len(s):
+                    return None
+                if s[j] == "'":
+                    if j + 1 < len(s) and s[j + 1] == "'":
+                        buf.append("'")
+                        j += 2
+                        continue
+                    break
+                buf.append(s[j])
+                j += 1
+            vals.append("".join(buf))
+            i = j + 1
+        else:
+            j = i
+            while j < len(s) and s[j] not in ",)":
+                j += 1
+            tok = s[i:j].strip()
+            if not tok or any(c in tok for c in "'( \t"):
+                return None
+            vals.append(None if tok.lower() == "null" else tok)
+            i = j
+        while i < len(s) and s[i] == " ":
+            i += 1
+        if i >= len(s):
+            return None
+        if s[i] == ",":
+            i += 1
+            continue
+        return vals if (s[i] == ")" and i == len(s) - 1) else None
+
+
+@pytest.mark.parametrize("sub", ["sf0.001", "odd"])
+def test_tables_against_a_scanner(spark, sub):
+    import re
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], sub)
+    rows = sorted(pq.read_table(os.path.join(folder, "dump_lines.parquet")).to_pylist(),
+                  key=lambda r: r["line_id"])
+    head = re.compile(r"^\s*insert\s+into\s+\w+\s*\(([^)]*)\)\s*values", re.I)
+    headers, want = {}, {}
+    for r in rows:
+        line = r["line"]
+        if not line.strip():
+            continue
+        m = head.match(line)
+        rest = line[m.end():].strip() if m else None
+        if m and rest == "":
+            headers[r["file_name"]] = [c.strip() for c in m.group(1).split(",")]
+            continue
+        if m:
+            cols = [c.strip() for c in m.group(1).split(",")]
+            if not rest.endswith(";"):
+                continue
+            body = rest[:-1]
+        else:
+            cols = headers.get(r["file_name"])
+            body = line.strip()
+            if not body or body[-1] not in ",;":
+                continue
+            body = body[:-1]
+        vals = _scan_tuple(body)
+        if vals is None or cols is None or len(vals) != len(cols):
+            continue
+        for c, v in zip(cols, vals):
+            want[(r["line_id"], c)] = v
+    got = {(r.line_id, r.column_name): r.value
+           for r in jobs.run_ingest_insert_dump(spark, folder).collect()}
+    assert got == want
