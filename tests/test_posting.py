@@ -85,7 +85,10 @@ def test_built_rows(spark, sf0001):
 @pytest.mark.parametrize("sub", ["sf0.001", "odd"])
 def test_tables_against_row_by_row(spark, sub):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], sub)
-    rd = lambda n: pq.read_table(os.path.join(folder, f"{n}.parquet")).to_pylist()
+
+    def rd(name):
+        return pq.read_table(os.path.join(folder, f"{name}.parquet")).to_pylist()
+
     types = {r["transaction_type_id"]: r["is_positive"] for r in rd("transaction_types")}
     cards = {r["card_id"]: (r["account_id"], r["validity"]) for r in rd("bank_cards")}
     accounts = {r["account_id"]: (r["account_status"], r["balance"]) for r in rd("accounts")}
