@@ -23,6 +23,7 @@ def _frame(spark, name, rows):
 
 
 def _small_db(spark, folder):
+    # Made-up types, accounts and cards for the test; the other tables come from the folder.
     db = load_bank(spark, folder)
     day = dt.date(2023, 1, 1)
     types = [(1, "Deposit", True, False, True), (2, "Withdrawal", False, False, True),
@@ -45,7 +46,7 @@ def _small_db(spark, folder):
                       counterparts=_frame(spark, "counterparts", counterparts))
 
 
-# Commands chosen to hit every rule: exact drain to zero, overdraft, the
+# Made-up commands for the test, chosen to hit every rule: exact drain to zero, overdraft, the
 # invalid second card becoming valid after a posting, a frozen account's stale
 # valid card getting one posting through, NULL validity, NULL is_positive,
 # unknown card/type/counterpart, a card on an unknown account, NULL amount,
