@@ -75,7 +75,7 @@ def cut(lengths: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.nd
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, end: int, window: int = 2048,
-                   lot: int = 8_000_000) -> DataFrame:
+                   lot: int = 4_000_000) -> DataFrame:
     """One row per piece, with its ``ids`` (little-endian 32-bit numbers) and its place in a sequence.
 
     ``tokenizer`` is the path of a ``tokenizers`` file that drops white space; ``end`` is the id put after
@@ -88,7 +88,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end: int, window: int = 2048
         def lots() -> Iterator[list[tuple[pa.Array, np.ndarray, np.ndarray]]]:
             held = 0
             for batch in batches:
-                for start, texts in slices(batch.column("text"), 16_000_000):
+                for start, texts in slices(batch.column("text"), 12_000_000):
                     ids, offsets = token_ids(texts, tokenizer, end)
                     waiting.append((batch.column("doc_id").slice(start, len(texts)), ids, np.diff(offsets)))
                     held += len(ids)
