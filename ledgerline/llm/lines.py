@@ -4,8 +4,10 @@ Two lines are the same if ``edits`` insertions, deletions and replacements of
 characters turn one into the other. Of a line cut into ``edits + 1`` segments,
 at least one then stands unchanged in the other line, shifted by at most ``edits``. Every line is
 therefore filed under its segments, and looks for others under those of its own
-substrings that could be a segment of a line of its size or a little shorter. Candidates are
-confirmed by a bit-parallel edit distance within a band around the diagonal.
+substrings that could be a segment of a line of its size or a little shorter.
+Candidates whose letters differ too much in number are passed over, as an edit changes the
+counts of two letters at most. The others are confirmed by a bit-parallel edit
+distance within a band around the diagonal.
 
 Lines are parted by ``\\n``. Lines shorter than ``shortest`` characters repeat by
 nature and are left alone; so are those of rows without ``doc_id``. Null texts
@@ -22,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.arrays import BASE, mix, slices
-from ledgerline.llm.linking import link
+from ledgerline.llm.linking import differing, link
 
 SHORTEST = 20
 EDITS = 2
@@ -57,6 +59,16 @@ def segment_keys(lines: pa.Array, edits: int, shortest: int) -> np.ndarray:
     return np.stack(keys, 1)
 
 
+def letter_counts(lines: pa.Array) -> np.ndarray:
+    """How often each of 16 groups of characters occurs in a line, modulo 16, packed into one number."""
+    texts = lines.to_pylist()
+    letters = np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
+    line = np.repeat(np.arange(len(texts)), np.fromiter(map(len, texts), np.int64, len(texts)))
+    counts = np.bincount(line * 16 + (mix(letters + np.uint64(1)) >> np.uint64(60)).astype(np.int64),
+                         minlength=16 * len(texts)).reshape(-1, 16)
+    return ((counts & 15).astype(np.uint64) << np.arange(0, 64, 4, dtype=np.uint64)).sum(1, dtype=np.uint64)
+
+
 def _common(a: str, b: str, end: bool) -> int:
     """Length of the longest common start, or end, of two texts."""
     low, high = 0, min(len(a), len(b))
@@ -123,14 +135,14 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS, shortest: int = SHORTEST
                 line, _ = np.nonzero(keys)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(keys[keys != 0].view(np.int64)), batch.column("id").slice(start, len(texts)).take(pa.array(line)),
-                     pa.nulls(len(line), pa.int32())], ["key", "id", "trait"])
+                     pa.array(letter_counts(texts)[line].view(np.int64))], ["key", "id", "trait"])
 
     @F.arrow_udf("boolean")
     def same(a: pa.Array, b: pa.Array) -> pa.Array:
         return pa.array([within(x, y, edits) for x, y in zip(a.to_pylist(), b.to_pylist())], pa.bool_())
 
-    members = lines.select("id", "text").mapInArrow(filed, "key long, id binary, trait int")
-    found = link(members, lines.select("id", "text"), lambda a, b: F.lit(True), same)
+    members = lines.select("id", "text").mapInArrow(filed, "key long, id binary, trait long")
+    found = link(members, lines.select("id", "text"), lambda a, b: differing(a, b) <= 2 * edits, same)
     groups = (lines.select("doc_id", "line_no", "id").join(found, "id", "left")
               .select("doc_id", "line_no", F.coalesce("component", "id").alias("line")))
     first = groups.groupBy("line").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.count("*").alias("n"))

@@ -18,6 +18,14 @@ from pyspark.sql import functions as F
 from ledgerline.session import work_root
 
 
+def differing(a: Column, b: Column) -> Column:
+    """How many of the sixteen 4-bit numbers packed into a long differ between two longs."""
+    x = a.bitwiseXOR(b)
+    x = x.bitwiseOR(F.shiftrightunsigned(x, 1))
+    x = x.bitwiseOR(F.shiftrightunsigned(x, 2))
+    return F.bit_count(x.bitwiseAND(F.lit(0x1111111111111111)))
+
+
 def components(edges: DataFrame) -> DataFrame:
     """The smallest id reachable from each id over ``edges`` (a, b), as ``id, component``; ids without edges are absent.
 

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.arrays import BASE, mix, slices, word_hashes, words_of
-from ledgerline.llm.linking import link
+from ledgerline.llm.linking import differing, link
 from ledgerline.session import work_root
 
 WORDS = 5
@@ -101,12 +101,8 @@ def signatures(docs: DataFrame) -> DataFrame:
 
 def estimate(a: Column, b: Column) -> Column:
     """Similarity of two sets by their packed low bits."""
-    def differing(i: int) -> Column:
-        x = F.get(a, F.lit(i)).bitwiseXOR(F.get(b, F.lit(i)))
-        x = x.bitwiseOR(F.shiftrightunsigned(x, 1))
-        x = x.bitwiseOR(F.shiftrightunsigned(x, 2))
-        return F.bit_count(x.bitwiseAND(F.lit(0x1111111111111111)))
-    same = 1 - reduce(add, [differing(i) for i in range(MINIMA * BITS // 64)]) / MINIMA
+    same = 1 - reduce(add, [differing(F.get(a, F.lit(i)), F.get(b, F.lit(i)))
+                          for i in range(MINIMA * BITS // 64)]) / MINIMA
     chance = 2.0 ** -BITS
     return (same - chance) / (1 - chance)
 
