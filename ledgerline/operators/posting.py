@@ -40,10 +40,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions.joins import broadcast_if_small, salted_join
+from ledgerline.functions.joins import salted_join
 from ledgerline.sources.tables import BankTables
 
 # |balance| must stay below 10^8 (decimal(10,2)), i.e. 10^10 cents.
@@ -77,14 +77,11 @@ def _unknown_counterparts(db: BankTables, cmds: DataFrame) -> DataFrame:
     """Counterpart ids referenced by commands but missing from the counterparts table.
 
     The referenced ids are reduced to distinct values first (partial
-    aggregation, so counterpart 1 costs one row per map task); orphans are
-    rare, so the result is broadcast when its size check allows.
+    aggregation, so counterpart 1 costs one row per map task).
     """
     referenced = cmds.select("counterpart_id").filter(F.col("counterpart_id").isNotNull()).distinct()
-    unknown = (referenced.join(db.counterparts.select("counterpart_id"), "counterpart_id",
-                               "left_anti")
-               .withColumn("_cp_unknown", F.lit(True)))
-    return broadcast_if_small(unknown)
+    return (referenced.join(db.counterparts.select("counterpart_id"), "counterpart_id", "left_anti")
+            .withColumn("_cp_unknown", F.lit(True)))
 
 
 PASS_THROUGH = ["transaction_type_id", "bank_card_id", "date", "amount", "counterpart_id"]
@@ -110,7 +107,9 @@ def prepare_commands(db: BankTables, commands: DataFrame) -> DataFrame:
     rows = cmds.join(types, "transaction_type_id", "left")
     # Card 1 carries a large share of the commands: salted join on the card.
     rows = salted_join(rows, cards, "bank_card_id", "left", spread_by="transaction_id")
-    rows = rows.join(_unknown_counterparts(db, cmds), "counterpart_id", "left")
+    # Many commands name no counterpart, and counterpart 1 takes part in many.
+    rows = salted_join(rows, _unknown_counterparts(db, cmds), "counterpart_id", "left",
+                       spread_by="transaction_id")
     unknown = (F.col("_card_known").isNull() | F.col("_account_known").isNull()
                | F.col("_type_known").isNull() | F.col("_cp_unknown").isNotNull())
     error = (F.when(unknown, F.lit("unknown_reference"))
@@ -221,6 +220,22 @@ def outcomes_view(folded: DataFrame) -> DataFrame:
                          _from_cents("balance_after_cents").alias("balance_after"))
 
 
+def account_statements(db: BankTables, folded: DataFrame) -> DataFrame:
+    """Every posted command as a line of its account's statement, with the balance after it.
+
+    Lines are numbered per account in posting order; debits are negative.
+    """
+    order = Window.partitionBy("account_id").orderBy("transaction_id")
+    types = db.transaction_types.select("transaction_type_id", F.col("type_name").alias("transaction_type"))
+    return (folded.filter(F.col("posted")).withColumn("line_no", F.row_number().over(order).cast("long"))
+            .join(db.accounts.select("account_id", "account_number"), "account_id")
+            .join(F.broadcast(types), "transaction_type_id")  # a fixed handful of rows
+            .select("account_id", "line_no", "account_number", "transaction_id", "date", "transaction_type",
+                    F.when(F.col("is_credit"), F.col("amount")).otherwise(-F.col("amount"))
+                    .cast("decimal(7,2)").alias("amount"),
+                    _from_cents("balance_after_cents").alias("balance_after")))
+
+
 def account_results(db: BankTables, folded: DataFrame) -> DataFrame:
     """Per account: opening and final balance, credits, debits and posted count."""
     posted = (folded.filter(F.col("posted"))

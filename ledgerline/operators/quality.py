@@ -20,7 +20,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions.joins import dimension_join
 from ledgerline.schema import BANK_TABLES, RULES, id_column
 from ledgerline.sources.tables import BankTables
 
@@ -130,7 +129,7 @@ def unique_violations(df: DataFrame, table: str, column: str) -> DataFrame:
     first = (pairs.groupBy("_v").agg(F.min("row_id").alias("_keep"),
                                      F.count(F.lit(1)).alias("_n"))
              .filter(F.col("_n") > 1).select("_v", "_keep"))
-    clashes = dimension_join(pairs, first, "_v", "inner").filter(F.col("row_id") > F.col("_keep"))
+    clashes = pairs.join(first, "_v").filter(F.col("row_id") > F.col("_keep"))
     return clashes.select(F.lit(table).alias("table_name"), "row_id",
                           F.lit(column).alias("column_name"), F.lit("unique").alias("rule"))
 
@@ -149,10 +148,10 @@ def orphan_references(child: DataFrame, table: str, column: str, parent: DataFra
     refs = child.select(F.col(key).alias("row_id"), F.col(column).alias("_ref")).filter(
         F.col("_ref").isNotNull())
     parent_ids = parent.select(F.col(id_column(parent_table)).alias("_ref"))
-    # Orphan values are found among the distinct references (partial aggregation);
-    # there are few, so they are usually broadcast to pick out the child rows.
+    # Orphan values are found among the distinct references (partial aggregation)
+    # and then pick out the child rows.
     orphans = refs.select("_ref").distinct().join(parent_ids, "_ref", "left_anti")
-    hits = dimension_join(refs, orphans, "_ref", "inner")
+    hits = refs.join(orphans, "_ref")
     return hits.select(F.lit(table).alias("table_name"), "row_id",
                        F.lit(column).alias("column_name"),
                        F.lit("foreign_key").alias("rule")).distinct()

@@ -18,11 +18,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import in_year, since
-from ledgerline.functions.joins import dimension_join
 from ledgerline.functions.numeric import mean_at_most, round_mean
 from ledgerline.functions.spine import card_owners, distinct_transactions, transactions_with_owner
 from ledgerline.functions.text import full_name, reversed_name
@@ -162,7 +161,7 @@ def local_branches_for_customers(db: BankTables) -> DataFrame:
     """Every customer paired with each branch of the customer's city."""
     customers = db.customers.select("city_id", "first_name", "last_name")
     branches = db.branches.select("city_id", "branch_name")
-    return (dimension_join(customers, branches, "city_id")
+    return (customers.join(branches, "city_id")
             .select(reversed_name().alias("customer_name"),
                     F.col("branch_name").alias("available_branch")))
 
@@ -174,6 +173,33 @@ def open_requests_by_branch(db: BankTables) -> DataFrame:
             .select("request_id", "request_type", "date_requested", "branch_name"))
 
 
+def request_backlog_by_week(db: BankTables) -> DataFrame:
+    """Requests opened, closed and still open per branch and ISO week.
+
+    Requests that are neither ``Open`` nor ``Closed`` with a date are ignored. One
+    resolved in an earlier week than it was filed never was open.
+    """
+    closed = (F.col("request_status") == "Closed") & F.col("date_resolved").isNotNull()
+    filed, resolved = (F.trunc(c, "week") for c in ("date_requested", "date_resolved"))
+
+    def event(week, opened, ended, change):
+        return F.struct(week.alias("week"), opened.alias("opened"), ended.alias("closed"), change.alias("change"))
+
+    one, none = F.lit(1), F.lit(0)
+    events = F.when(closed, F.array(
+        event(filed, one, none, F.when(resolved >= filed, one).otherwise(none)),
+        event(resolved, none, one, F.when(resolved >= filed, -one).otherwise(none))
+    )).otherwise(F.array(event(filed, one, none, one)))
+    weeks = (db.service_requests.filter(closed | (F.col("request_status") == "Open"))
+             .select("branch_id", F.inline(events)).groupBy("branch_id", "week")
+             .agg(*[F.sum(c).alias(c) for c in ("opened", "closed", "change")]))
+    thursday = F.date_add("week", 3)  # it lies in the year that the week counts for
+    return (weeks.join(db.branches.select("branch_id", "branch_name"), "branch_id")
+            .select("branch_id", "branch_name", F.year(thursday).alias("iso_year"),
+                    F.weekofyear("week").alias("iso_week"), "opened", "closed",
+                    F.sum("change").over(Window.partitionBy("branch_id").orderBy("week")).alias("open_at_end")))
+
+
 def balance_by_branch(db: BankTables) -> DataFrame:
     """Per branch name, the balances of all accounts of customers in the branch's city."""
     per_customer = db.accounts.groupBy("customer_id").agg(F.sum("balance").alias("_b"))

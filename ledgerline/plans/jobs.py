@@ -15,7 +15,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.schema import BANK_TABLES
+from ledgerline.schema import BANK_TABLES, RULES
 
 from ledgerline.operators import lookups, posting, quality, reports, routines, views
 from ledgerline.plans import snapshots
@@ -164,9 +164,14 @@ def run_bank_integrity_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_transaction_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return views.transaction_history(load_bank(spark, tables_dir))
+    """Write the history as a table of its own and open it."""
+    return materialize(spark, views.transaction_history(load_bank(spark, tables_dir)),
+                       new_run_dir(spark, "history"), "transaction_history")
 
 
+def run_request_backlog_by_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.request_backlog_by_week(load_bank(spark, tables_dir))
+
 
 def materialize(spark: SparkSession, df: DataFrame, run_dir: str, name: str) -> DataFrame:
     """Write ``df`` under the run folder and read it back, cutting its lineage."""
@@ -194,6 +199,12 @@ def post_and_publish(spark: SparkSession, tables_dir: str) -> tuple[str, DataFra
     return snapshot, folded
 
 
+def run_account_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Post all transactions in order and print them as account statements."""
+    _, folded = post_and_publish(spark, tables_dir)
+    return posting.account_statements(load_bank(spark, tables_dir), folded)
+
+
 def run_post_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     _, folded = post_and_publish(spark, tables_dir)
     return posting.outcomes_view(folded)
@@ -228,20 +239,23 @@ def run_load_insert_dump(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the transaction dump lines as typed card-transaction rows with fresh ids.
 
     Every tuple line gets the next id after the largest stored transaction id
-    (rejected lines use theirs up too); lines whose values do not fit the
-    declared types are written aside with their reason. Returns the loaded rows,
-    each with the row-local table rules it breaks (empty when none).
+    (rejected lines use theirs up too); lines that do not parse, or whose values
+    do not fit the declared types, are written aside with their id and reason.
+    Returns the loaded rows, each with the table rules it breaks, references to
+    unknown rows among them (empty when none).
     """
     db = load_bank(spark, tables_dir)
     pairs, unparsed = dumps.parse_dump(read_named(spark, tables_dir, "dump_lines"))
     largest = db.card_transactions.agg(F.max("transaction_id")).first()[0] or 0
-    rows, rejects = dumps.typed_rows(pairs, "card_transactions", largest + 1)
+    rows, rejects = dumps.typed_rows(pairs, "card_transactions", largest + 1, unparsed)
     run_dir = new_run_dir(spark, "load-dump")
-    rejects.write.mode("overwrite").parquet(f"{run_dir}/rejects")
-    unparsed.write.mode("overwrite").parquet(f"{run_dir}/unparsed")
+    rejects.write.parquet(f"{run_dir}/rejects")
     rows = materialize(spark, rows, run_dir, "rows")
     violations = quality.row_rule_violations(rows, "card_transactions",
                                              ["not_null", "type", "enum", "format"])
+    for column, parent in RULES["card_transactions"].references.items():
+        violations = violations.unionByName(quality.orphan_references(
+            rows, "card_transactions", column, db.table(parent), parent).select(*violations.columns))
     broken = violations.groupBy("row_id").agg(F.array_sort(F.collect_set(
         F.concat_ws(":", "rule", "column_name"))).alias("broken_rules"))
     return (rows.join(broken.withColumnRenamed("row_id", "transaction_id"), "transaction_id", "left")

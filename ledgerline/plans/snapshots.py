@@ -1,7 +1,7 @@
 """Publishing multi-table snapshots.
 
 Parquet has no multi-table transactions, so a job that changes several tables
-writes a complete new snapshot folder (one sub-folder per table) and only then
+writes a complete new snapshot folder (one ``<table>.parquet`` per table) and only then
 writes a ``_published`` marker. Readers accept a snapshot only when the
 marker exists, so a job that dies half-way leaves nothing a reader would use.
 The marker is itself a tiny Spark write, so it works on any file system Spark
@@ -20,7 +20,7 @@ MARKER = "_published"
 
 
 def table_dir(snapshot: str, name: str) -> str:
-    return os.path.join(snapshot, name)
+    return os.path.join(snapshot, f"{name}.parquet")
 
 
 def write_table(df: DataFrame, snapshot: str, name: str) -> str:
@@ -33,28 +33,23 @@ def publish(spark: SparkSession, snapshot: str, tables: dict[str, DataFrame]) ->
     """Write every table of ``tables`` into ``snapshot``, then mark it published."""
     for name, df in tables.items():
         write_table(df, snapshot, name)
-    mark_published(spark, snapshot)
+    mark_published(spark, snapshot, sorted(tables))
     return snapshot
 
 
-def mark_published(spark: SparkSession, snapshot: str) -> None:
+def mark_published(spark: SparkSession, snapshot: str, names: list[str]) -> None:
     stamp = dt.datetime.now(dt.timezone.utc).isoformat()
-    (spark.createDataFrame([(stamp, sorted(_listed(snapshot)))], "published_at string, tables array<string>")
+    (spark.createDataFrame([(stamp, names)], "published_at string, tables array<string>")
      .coalesce(1).write.mode("overwrite").json(os.path.join(snapshot, MARKER)))
 
 
-def _listed(snapshot: str) -> list[str]:
-    local = snapshot.replace("file:", "")
-    if os.path.isdir(local):
-        return [n for n in os.listdir(local) if not n.startswith("_")]
-    return []
-
-
 def is_published(spark: SparkSession, snapshot: str) -> bool:
     try:
         return spark.read.json(os.path.join(snapshot, MARKER)).count() > 0
-    except AnalysisException:
-        return False
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
 
 
 def read_published(spark: SparkSession, snapshot: str, name: str) -> DataFrame:

@@ -75,8 +75,5 @@ def work_root(spark: SparkSession) -> str:
 
 
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh, unique folder under the work root for one job run."""
-    path = os.path.join(work_root(spark), "runs", f"{purpose}-{uuid.uuid4().hex[:12]}")
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
-    return path
+    """The path of a new, unique folder under the work root, which the first write to it creates."""
+    return os.path.join(work_root(spark), "runs", f"{purpose}-{uuid.uuid4().hex[:12]}")

@@ -2,16 +2,22 @@
 
 ``read_table`` refuses a file whose columns or types differ from the declared
 schema instead of coercing values or filling NULLs. The check reads only the
-Parquet footers; the scan itself is lazy, so filters and column selections of
+Parquet footers, of every file, in tasks where there are several; the scan itself is lazy, so filters and column selections of
 later operators still reach the Parquet reader.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from ledgerline.schema import BANK_TABLES, SCHEMAS
 
@@ -24,18 +30,33 @@ def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
+def _mismatches(declared: StructType, stored: StructType) -> list[str]:
+    types = {f.name: f.dataType for f in stored.fields}
+    return [f"missing column {f.name}" if f.name not in types else
+            f"column {f.name} is {types[f.name].simpleString()}, declared {f.dataType.simpleString()}"
+            for f in declared.fields if types.get(f.name) != f.dataType]
+
+
+def _footer_schema(file: str) -> StructType:
+    system, path = FileSystem.from_uri(file)
+    return from_arrow_schema(pq.read_schema(path, filesystem=system))
+
+
 def read_table(spark: SparkSession, name: str, path: str) -> DataFrame:
     """Scan one table, refusing files whose columns or types differ."""
     declared = SCHEMAS[name]
-    stored = {f.name: f.dataType for f in spark.read.parquet(path).schema.fields}
-    problems = []
-    for f in declared.fields:
-        if f.name not in stored:
-            problems.append(f"missing column {f.name}")
-        elif stored[f.name] != f.dataType:
-            problems.append(
-                f"column {f.name} is {stored[f.name].simpleString()}, "
-                f"declared {f.dataType.simpleString()}")
+    found = spark.read.parquet(path)
+    problems = _mismatches(declared, found.schema)
+    files = found.inputFiles()
+    if len(files) > 1 and not problems:  # Spark has looked at one of them
+        def checked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                wrong = [f"{file}: {x}" for file in batch.column("file").to_pylist()
+                         for x in _mismatches(declared, _footer_schema(file))]
+                yield pa.RecordBatch.from_pydict({"problem": pa.array(wrong, pa.string())})
+
+        names = spark.createDataFrame([(f,) for f in files], "file string").repartition(min(len(files), 64))
+        problems = [r.problem for r in names.mapInArrow(checked, "problem string").limit(20).collect()]
     if problems:
         raise SchemaMismatch(f"{name} at {path}: " + "; ".join(problems))
     return spark.read.schema(declared).parquet(path)

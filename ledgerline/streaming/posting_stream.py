@@ -50,7 +50,9 @@ def published_batches(spark: SparkSession, state_dir: str) -> DataFrame:
     """``(batch_id, path)`` of every published batch, from the log."""
     try:
         return spark.read.parquet(_log_path(state_dir)).dropDuplicates(["batch_id"])
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":  # a log that can't be read must not start anew
+            raise
         return spark.createDataFrame([], "batch_id long, path string")
 
 
@@ -60,15 +62,15 @@ def current_state(spark: SparkSession, db: BankTables, state_dir: str) -> tuple[
     if not logged:
         return db, []
     latest = logged[-1][1]
-    state = db.replace(accounts=spark.read.parquet(os.path.join(latest, "accounts")),
-                       bank_cards=spark.read.parquet(os.path.join(latest, "bank_cards")))
+    state = db.replace(accounts=spark.read.parquet(snapshots.table_dir(latest, "accounts")),
+                       bank_cards=spark.read.parquet(snapshots.table_dir(latest, "bank_cards")))
     return state, [p for _, p in logged]
 
 
 def applied_outcomes(spark: SparkSession, folders: list[str]) -> DataFrame | None:
     if not folders:
         return None
-    return spark.read.parquet(*[os.path.join(f, "outcomes") for f in folders])
+    return spark.read.parquet(*[snapshots.table_dir(f, "outcomes") for f in folders])
 
 
 def post_batch(spark: SparkSession, db: BankTables, state_dir: str, batch: DataFrame,

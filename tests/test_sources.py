@@ -59,5 +59,5 @@ def test_unpublished_snapshot_is_refused(spark):
     snapshots.write_table(spark.range(3), folder, "t")
     with pytest.raises(FileNotFoundError):
         snapshots.read_published(spark, folder, "t")
-    snapshots.mark_published(spark, folder)
+    snapshots.mark_published(spark, folder, ["t"])
     assert snapshots.read_published(spark, folder, "t").count() == 3
