@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from ledgerline.schema import BANK_TABLES, RULES
 
-from ledgerline.operators import lookups, posting, quality, reports, routines, views
-from ledgerline.plans import snapshots
+from ledgerline.operators import customers, lookups, posting, quality, reports, routines, views, writes
+from ledgerline.plans import restore, snapshots
 from ledgerline.session import new_run_dir
 from ledgerline.sources import clustered, dumps
 from ledgerline.sources.tables import load_bank, read_named
@@ -173,6 +173,35 @@ def run_request_backlog_by_week(spark: SparkSession, tables_dir: str) -> DataFra
     return reports.request_backlog_by_week(load_bank(spark, tables_dir))
 
 
+def run_customer_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customers.customer_overview(load_bank(spark, tables_dir))
+
+
+def run_link_duplicate_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customers.link_duplicate_customers(load_bank(spark, tables_dir))
+
+
+def run_clear_request_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share all open requests out among the staff of their branches and close them as of today."""
+    db = load_bank(spark, tables_dir)
+    changes = writes.share_open_requests(db).select(
+        F.col("request_id").alias("seq"), "request_id", "employee_id",
+        F.lit("Closed").alias("request_status"), F.lit(AS_OF).alias("date_resolved"))
+    run_dir = new_run_dir(spark, "request-backlog")
+    new_db, outcomes = writes.update_service_requests(db, materialize(spark, changes, run_dir, "changes"))
+    snapshots.publish(spark, f"{run_dir}/snapshot", {"service_requests": new_db.service_requests})
+    return outcomes.select("request_id", "employee_id", "status", "reason", "duration_days")
+
+
+def run_restore_bank_dump(spark: SparkSession, dump_dir: str) -> DataFrame:
+    """Load a folder of INSERT files as a new bank and list what became of every statement."""
+    run_dir = new_run_dir(spark, "restore")
+    outcomes = restore.restore_dump(restore.read_dump(spark, dump_dir), f"{run_dir}/snapshot")
+    rejects = outcomes.filter(F.col("status") == "rejected")
+    rejects.write.parquet(f"{run_dir}/rejects")
+    return outcomes
+
+
 def materialize(spark: SparkSession, df: DataFrame, run_dir: str, name: str) -> DataFrame:
     """Write ``df`` under the run folder and read it back, cutting its lineage."""
     path = f"{run_dir}/{name}"

@@ -16,6 +16,8 @@ import os
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerline.schema import SCHEMAS
+
 MARKER = "_published"
 
 
@@ -29,6 +31,11 @@ def write_table(df: DataFrame, snapshot: str, name: str) -> str:
     return path
 
 
+def stored_table(spark: SparkSession, snapshot: str, name: str) -> DataFrame:
+    """A table of a snapshot that is still being written."""
+    return spark.read.schema(SCHEMAS[name]).parquet(table_dir(snapshot, name))
+
+
 def publish(spark: SparkSession, snapshot: str, tables: dict[str, DataFrame]) -> str:
     """Write every table of ``tables`` into ``snapshot``, then mark it published."""
     for name, df in tables.items():
