@@ -97,7 +97,7 @@ class ToxicityModel:
 
     def score(self, texts: pa.Array) -> np.ndarray:
         out = np.zeros(len(texts))
-        for start, part in slices(texts):
+        for start, part in slices(texts, 1_000_000):
             text, row = self.features(part)
             out[start:start + len(part)] = np.bincount(text, self.weights[row], len(part))
         return 1 / (1 + np.exp(-np.clip(out + self.intercept, -500, 500)))
@@ -136,7 +136,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = 4_000) ->
 
     def featured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, texts in slices(batch.column("text")):
+            for start, texts in slices(batch.column("text"), 1_000_000):
                 text, row = model.features(texts)
                 yield pa.RecordBatch.from_pydict({
                     "label": batch.column("label").slice(start, len(texts)).cast(pa.int32()),
