@@ -4,8 +4,9 @@ Texts that share a bucket key are candidates. In every bucket, all members are
 first compared with one of them: the one that meets most others over all its buckets, which in a
 group of near copies tends to be their common original. Links found so far join texts into
 components. What remains are pairs of a bucket whose ends lie in different
-components; all of these are compared too, so no link between components is lost, while the many pairs
-inside a component are never formed.
+components; all of these are compared too, each in one of the buckets it shares, so no link between components
+is lost, while the many pairs inside a component are never formed. Where thousands of texts are just too different to be
+linked, a longer sketch of each, taken only of the texts in such buckets, tells most of these pairs apart.
 """
 
 from __future__ import annotations
@@ -19,21 +20,26 @@ from ledgerline.functions.components import components
 from ledgerline.session import work_root
 
 
-def differing(a: Column, b: Column) -> Column:
-    """How many of the sixteen 4-bit numbers packed into a long differ between two longs."""
-    x = a.bitwiseXOR(b)
+def filled(x: Column) -> Column:
+    """How many of the sixteen 4-bit numbers packed into a long are not 0."""
     x = x.bitwiseOR(F.shiftrightunsigned(x, 1))
     x = x.bitwiseOR(F.shiftrightunsigned(x, 2))
     return F.bit_count(x.bitwiseAND(F.lit(0x1111111111111111)))
 
 
+def differing(a: Column, b: Column) -> Column:
+    """How many of the sixteen 4-bit numbers packed into a long differ between two longs."""
+    return filled(a.bitwiseXOR(b))
+
+
 def link(members: DataFrame, texts: DataFrame, likely: Callable[[Column, Column], Column],
-         alike: Callable[[Column, Column], Column]) -> DataFrame:
+         alike: Callable[[Column, Column], Column], sketch: Callable[[Column], Column] = F.length,
+         close: Callable[[Column, Column], Column] = lambda a, b: F.lit(True)) -> DataFrame:
     """Components of the texts linked by ``alike``, as ``id, component`` for every id with a link.
 
     ``members`` has a row ``key, id, trait`` for every bucket of a text. ``likely`` compares two traits and
-    ``alike`` two texts; a pair is linked if both hold. ``texts`` has the ``text`` of every ``id``, and
-    may repeat it.
+    ``alike`` two texts; a pair is linked if both hold. ``close`` compares what ``sketch`` makes of two texts, and must hold
+    for all that are alike. ``texts`` has the ``text`` of every ``id``, and may repeat it.
     """
     work_root(members.sparkSession)
     buckets = members.repartition("key")
@@ -63,8 +69,14 @@ def link(members: DataFrame, texts: DataFrame, likely: Callable[[Column, Column]
              .groupBy("key").agg(F.max(F.struct("n", "component")).alias("main"), F.count("*").alias("parts"))
              .filter("parts > 1").select("key", F.col("main.component").alias("main")))
     rows = rows.join(mixed, "key").checkpoint()
+    about = (rows.groupBy("id").agg(F.collect_list("key").alias("keys")).join(texts, "id")
+             .select("id", "keys", sketch(F.col("text")).alias("sketch")))
+    rows = rows.join(about, "id").checkpoint()
     x, y = rows.filter("component != main").alias("x"), rows.alias("y")
     across = (x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.component") != F.col("y.component"))
-                     & likely(F.col("x.trait"), F.col("y.trait")))
+                     & ((F.col("y.component") == F.col("y.main")) | (F.col("x.id") < F.col("y.id")))
+                     & likely(F.col("x.trait"), F.col("y.trait"))
+                     & (F.array_min(F.array_intersect("x.keys", "y.keys")) == F.col("x.key"))
+                     & close(F.col("x.sketch"), F.col("y.sketch")))
               .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")))
     return components(links.union(confirmed(across)))

@@ -4,7 +4,8 @@ A document's set is its distinct five-word shingles. 64 hash functions give it
 64 minima. 63 of them form 21 bands of three, and documents that agree in a band are candidates: of pairs
 with similarity 0.75, one in 100,000 agrees in none. Of every minimum the low
 four bits are kept, packed into four numbers. Comparing these by bit counts estimates a candidate pair's similarity,
-corrected for minima that agree by chance in four bits; pairs far below the threshold go no further. The others are confirmed
+corrected for minima that agree by chance in four bits; pairs far below the threshold go no further. In large groups of texts that are
+nearly similar enough, 1024 more minima, each of one part of the hash range, narrow the estimate. The pairs left are confirmed
 on their full sets.
 
 Documents with equal sets are one candidate, so thousands of copies cost no more than one.
@@ -24,9 +25,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType
 
 from ledgerline.llm.arrays import BASE, mix, slices, word_hashes, words_of
-from ledgerline.llm.linking import differing, link
+from ledgerline.llm.linking import differing, filled, link
 from ledgerline.session import work_root
 
 WORDS = 5
@@ -35,6 +37,8 @@ MINIMA, BAND = 64, 3
 BITS = 4
 #: Estimates this far below the threshold still pass: five standard deviations.
 SLACK = 0.29
+#: Parts of the hash range that a sketch has a minimum of, as a power of two, and five standard deviations of its estimate.
+PARTS, SKETCH_SLACK = 10, 0.07
 
 
 def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -107,6 +111,29 @@ def estimate(a: Column, b: Column) -> Column:
     return (same - chance) / (1 - chance)
 
 
+@F.arrow_udf(ArrayType(LongType()))
+def sketch(texts: pa.Array) -> pa.Array:
+    """For every part of the hash range 0 if the text has no shingle there, or else 1 to 15 from its smallest; 4 bits each."""
+    out = np.zeros((len(texts), 1 << PARTS), np.uint64)
+    for start, some in slices(texts, 1_500_000):
+        hashes, offsets = shingle_sets(some)
+        text, part = np.repeat(np.arange(len(some)), np.diff(offsets)), hashes >> np.uint64(64 - PARTS)
+        first = np.ones(len(hashes), bool)  # hashes are sorted within a text
+        first[1:] = (part[1:] != part[:-1]) | (text[1:] != text[:-1])
+        out[start + text[first], part[first].astype(np.int64)] = hashes[first] % np.uint64(15) + np.uint64(1)
+    packed = (out.reshape(len(texts), -1, 16) << np.arange(0, 64, 4, dtype=np.uint64)).sum(2, dtype=np.uint64)
+    return pa.FixedSizeListArray.from_arrays(pa.array(packed.ravel().view(np.int64)), packed.shape[1]).cast(pa.list_(pa.int64()))
+
+
+def close(threshold: float):
+    """Whether two sketches have at least ``threshold`` of their minima in common."""
+    def compared(a: Column, b: Column) -> Column:
+        def total(of) -> Column:
+            return F.aggregate(F.zip_with(a, b, of), F.lit(0), add)
+        return total(differing) <= (1 - threshold) * total(lambda x, y: filled(x.bitwiseOR(y)))
+    return compared
+
+
 def alike(threshold: float):
     """Whether the full sets of two texts are at least ``threshold`` similar."""
     @F.arrow_udf("boolean")
@@ -134,7 +161,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.75) -> DataFrame:
                .filter(F.col("id").isNotNull()))
     members = classes.select(F.explode("bands").alias("key"), "id", "trait")
     found = link(members, docs.select(F.col("doc_id").alias("id"), "text"),
-                 lambda a, b: estimate(a, b) >= threshold - SLACK, alike(threshold))
+                 lambda a, b: estimate(a, b) >= threshold - SLACK, alike(threshold), sketch, close(threshold - SKETCH_SLACK))
     named = (classes.select("identity", "n_shingles", "id").join(found, "id", "left")
              .select("identity", "n_shingles", F.coalesce("component", "id").alias("component_id")))
     return (signed.select("doc_id", "n_shingles", "identity").join(named, ["identity", "n_shingles"], "left")

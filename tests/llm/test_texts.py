@@ -153,6 +153,19 @@ def test_near_duplicates_against_all_pairs(spark):
     assert minhash.near_duplicates(made(spark, [])).count() == 0
 
 
+def test_sketches_tell_near_misses_apart(spark):
+    """Edited copies of one text: whatever is alike is close, and pairs far below the threshold are not."""
+    words, rng = prose(5, 500).split(), random.Random(6)
+    texts = [" ".join("new" if rng.random() < share else w for w in words) for share in (0, .01, .02, .03, .05, .08) * 3] + ["a b", "a c"]
+    sets = [shingles(t) for t in texts]
+    rows = spark.createDataFrame(list(enumerate(texts)), "i int, text string").select("i", minhash.sketch("text").alias("s"))
+    pairs = rows.alias("x").join(rows.alias("y"), F.col("x.i") < F.col("y.i"))
+    for x, y, near in pairs.select("x.i", "y.i", minhash.close(0.68)(F.col("x.s"), F.col("y.s"))).collect():
+        alike = len(sets[x] & sets[y]) / len(sets[x] | sets[y])
+        assert near or alike < 0.75
+        assert not near or alike > 0.6
+
+
 def test_benchmark_items_against_all_pairs(spark):
     items = [prose(50 + i, 6 + 9 * i) for i in range(6)] + ["one two", None, ""]
     texts = ODD + [f"{prose(i, 2_000)}\n{item} {prose(i, 50)}" for i, item in enumerate(items)] + [items[5][:-60]]
