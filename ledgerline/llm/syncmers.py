@@ -8,8 +8,9 @@ stand. The fingerprint is the list of anchors in text order.
 
 All of it is DataFrame expressions; texts are neither collected nor exploded.
 
-Null text counts as empty. A text without words has the empty fingerprint; a
-text of fewer than ``k`` words has one anchor for each of its words.
+Null text counts as empty. Only a text without words has the empty fingerprint. A
+text of fewer than ``k`` words, or one so short that none of its windows is kept, has
+one anchor for each of its words.
 """
 
 from __future__ import annotations
@@ -44,9 +45,13 @@ def anchors(text: Column, k: int = 8, s: int = 2) -> Column:
 
         return F.array_compact(F.transform(r, anchor))
 
+    def each_word(h: Column) -> Column:
+        return F.transform(h, lambda x: F.hash(x))
+
     words = F.transform(F.split(F.trim(F.coalesce(text, F.lit(""))), r"\s+"), lambda w: F.xxhash64(w))
     return F.when(F.coalesce(text, F.lit("")).rlike(r"\S"), _let(words, lambda h: F.when(
-        F.size(h) < k, F.transform(h, lambda x: F.hash(x))).otherwise(_let(run_hashes(h), kept)))
+        F.size(h) < k, each_word(h)).otherwise(_let(_let(run_hashes(h), kept), lambda found: F.when(
+            F.size(found) > 0, found).otherwise(each_word(h)))))
     ).otherwise(F.array().cast("array<int>"))
 
 

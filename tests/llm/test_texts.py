@@ -58,6 +58,13 @@ def test_anchors_are_closed_syncmers(spark):
     assert 40 < len(a) < 130 and set(a[:20]) <= set(b)
 
 
+def test_short_texts_have_anchors(spark):
+    """Texts around the size of one window are told apart, whether or not a window is kept."""
+    texts = [prose(100 + i, 10 + i % 12) for i in range(96)]
+    got = syncmers.edited_fingerprints(made(spark, texts)).collect()
+    assert all(r.fingerprint and r.edited_fingerprint and r.near_next < 0.5 for r in got)
+
+
 def test_shard_table(spark):
     names = [f"s{i}" for i in range(7)]
     table = shard_table.fill_table(names, 1009)
