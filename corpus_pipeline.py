@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.decontamination import contained_items
-from ledgerline.llm.lines import repeated_lines, without_lines
+from ledgerline.llm.lines import SHORTEST, repeated_lines, without_lines
 from ledgerline.llm.minhash import near_duplicates
 from ledgerline.llm.packing import pack_documents
 from ledgerline.llm.queries import END_ID, TOXIC, read, vocabulary
@@ -36,8 +36,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of all lines that are the same up to two edits."""
-    return without_lines(docs, repeated_lines(docs))
+    """Keep the first of all lines that are the same up to two edits.
+
+    Lines too short to compare with edits all stay: they repeat by nature, as headings and list items do.
+    """
+    return without_lines(docs, repeated_lines(docs, least=SHORTEST))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

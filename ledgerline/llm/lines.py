@@ -9,8 +9,8 @@ Candidates whose letters differ too much in number are passed over, as an edit c
 counts of two letters at most. The others are confirmed by a bit-parallel edit
 distance within a band around the diagonal.
 
-Lines are parted by ``\\n``. Lines shorter than ``shortest`` characters repeat by
-nature and are left alone; so are those of rows without ``doc_id``. Null texts
+Lines are parted by ``\\n``. Lines shorter than ``shortest`` characters are the same only if
+they are equal. Lines of rows without ``doc_id`` are left alone. Null texts
 have no lines. Rows that share a ``doc_id`` and a text keep or lose the same lines.
 """
 
@@ -110,15 +110,18 @@ def within(a: str, b: str, edits: int) -> bool:
     return distance <= edits
 
 
-def repeated_lines(docs: DataFrame, edits: int = EDITS, shortest: int = SHORTEST) -> DataFrame:
+def repeated_lines(docs: DataFrame, edits: int = EDITS, shortest: int = SHORTEST, least: int = 0) -> DataFrame:
     """Every line that repeats an earlier one: ``doc_id, line_no, first_doc_id, first_line_no``.
 
     The first of a group of same lines is the one with the smallest ``doc_id`` and ``line_no`` (from 0).
+    Lines shorter than ``least`` characters are left out.
     """
     lines = (docs.filter(F.col("doc_id").isNotNull()).select("doc_id", F.posexplode(F.split("text", "\n")))
-             .filter(F.length("col") >= shortest)
+             .filter(F.length("col") >= least)
              .select("doc_id", F.col("pos").alias("line_no"), F.unhex(F.md5("col")).alias("id"), F.col("col").alias("text")))
 
+    long = lines.filter(F.length("text") >= shortest).select("id", "text")
+
     def filed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[bytes] = set()
         for batch in batches:
@@ -141,8 +144,8 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS, shortest: int = SHORTEST
     def same(a: pa.Array, b: pa.Array) -> pa.Array:
         return pa.array([within(x, y, edits) for x, y in zip(a.to_pylist(), b.to_pylist())], pa.bool_())
 
-    members = lines.select("id", "text").mapInArrow(filed, "key long, id binary, trait long")
-    found = link(members, lines.select("id", "text"), lambda a, b: differing(a, b) <= 2 * edits, same)
+    members = long.mapInArrow(filed, "key long, id binary, trait long")
+    found = link(members, long, lambda a, b: differing(a, b) <= 2 * edits, same)
     groups = (lines.select("doc_id", "line_no", "id").join(found, "id", "left")
               .select("doc_id", "line_no", F.coalesce("component", "id").alias("line")))
     first = groups.groupBy("line").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.count("*").alias("n"))

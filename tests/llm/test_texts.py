@@ -210,18 +210,21 @@ def test_banded_distance():
 def test_repeated_lines_against_all_pairs(spark):
     rng = random.Random(6)
     pool = [prose(i, 8)[:60] for i in range(12)]
-    texts = [None, "", "short\nshort"] + ["\n".join(mutated(rng, rng.choice(pool), rng.randrange(4)) for _ in range(4))
+    texts = [None, "", "short\nshort\nshore\n", "short"] + ["\n".join(mutated(rng, rng.choice(pool), rng.randrange(4)) for _ in range(4))
                                           for _ in range(15)]
-    every = [(i, k, x) for i, t in enumerate(texts) for k, x in enumerate((t or "").split("\n")) if len(x) >= lines.SHORTEST]
+    every = [(i, k, x) for i, t in enumerate(texts) if t is not None for k, x in enumerate(t.split("\n"))]
     root = list(range(len(every)))
     for a in range(len(every)):
         for b in range(a):
-            if distance(every[a][2], every[b][2]) <= 2:
+            x, y = every[a][2], every[b][2]
+            if x == y or min(len(x), len(y)) >= lines.SHORTEST and distance(x, y) <= 2:
                 root = [min(root[a], root[b]) if r in (root[a], root[b]) else r for r in root]
     docs = made(spark, texts)
     found = lines.repeated_lines(docs)
     want = {every[i][:2] + every[r][:2] for i, r in enumerate(root) if i != r}
     assert {tuple(r) for r in found.collect()} == want and want
+    assert {tuple(r) for r in lines.repeated_lines(docs, least=lines.SHORTEST).collect()} == {
+        w for w in want if len(texts[w[0]].split("\n")[w[1]]) >= lines.SHORTEST}
     gone = {x[:2] for x in want}
     left = {r.doc_id: r.text for r in lines.without_lines(docs, found).collect()}
     for i, text in enumerate(texts):
