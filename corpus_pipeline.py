@@ -36,7 +36,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of all lines that are the same up to two edits.
+    """Keep the first of all lines that are the same up to a few edits.
 
     Lines too short to compare with edits all stay: they repeat by nature, as headings and list items do.
     """

@@ -1,12 +1,21 @@
-"""Repeated lines, found by a segment-partition edit join.
+"""Repeated lines, found by an edit join.
 
 Two lines are the same if ``edits`` insertions, deletions and replacements of
-characters turn one into the other. Of a line cut into ``edits + 1`` segments,
+characters turn one into the other, or as many of whole words as the longer line has
+times ``WORDS_AN_EDIT`` words. So a long line may differ in more places than a short one.
+
+Short lines are found by their segments. Of a line cut into ``edits + 1`` segments,
 at least one then stands unchanged in the other line, shifted by at most ``edits``. Every line is
 therefore filed under its segments, and looks for others under those of its own
 substrings that could be a segment of a line of its size or a little shorter.
-Candidates whose letters differ too much in number are passed over, as an edit changes the
-counts of two letters at most. The others are confirmed by a bit-parallel edit
+
+Long lines are found by their passages. Few edits leave a run of words unchanged: at least 7, and 10 in
+lines of 30 words or more. Of every few neighbouring runs of five words, the one with the least hash is a key, so
+two lines that share such a passage share a key, wherever it stands. Wider neighbourhoods choose among the
+keys of narrower ones, so lines of different length meet too.
+
+Candidates whose letters, or words, differ too much in number are passed over, as an edit changes two
+counts at most. The others are confirmed by a bit-parallel edit
 distance within a band around the diagonal.
 
 Lines are parted by ``\\n``. Lines shorter than ``shortest`` characters are the same only if
@@ -16,18 +25,27 @@ have no lines. Rows that share a ``doc_id`` and a text keep or lose the same lin
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
+from operator import add, sub
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.arrays import BASE, mix, slices
+from ledgerline.llm.arrays import BASE, mix, slices, word_hashes, words_of
 from ledgerline.llm.linking import differing, link
 
 SHORTEST = 20
 EDITS = 2
+WORDS_AN_EDIT = 15
+#: Words in a passage key, and how many neighbouring runs one is chosen from in shorter and in longer lines.
+RUN, NARROW, WIDE = 5, 3, 6
+#: Thai to Burmese, Khmer, kana and Chinese characters are written without spaces; each counts as a word.
+UNSPACED = "([\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff])"
 INVERSE = np.uint64(pow(int(BASE), -1, 2 ** 64))
 #: Lines that a task remembers, so as to file a line that recurs in its documents only once.
 REMEMBERED = 500_000
@@ -59,18 +77,72 @@ def segment_keys(lines: pa.Array, edits: int, shortest: int) -> np.ndarray:
     return np.stack(keys, 1)
 
 
+def passage_keys(hashes: np.ndarray, bounds: np.ndarray, wide_from: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of the passages of lines, given the hashes of their words, and the line that each key belongs to.
+
+    Lines of ``wide_from`` words or more choose their keys from wider neighbourhoods.
+    """
+    size = np.diff(bounds)
+    padded = np.append(hashes, np.zeros(RUN + WIDE, np.uint64))
+    runs = mix(reduce(add, [padded[j:len(padded) - RUN + 1 + j] * BASE ** np.uint64(j) for j in range(RUN)]))
+    n = len(hashes)
+    narrow = np.minimum.reduce([runs[j:n + WIDE - NARROW + j] for j in range(NARROW)])
+    least = np.stack([narrow[:n], np.minimum(narrow[:n], narrow[WIDE - NARROW:n + WIDE - NARROW])])
+    line = np.repeat(np.arange(len(size)), size)
+    wide = (size >= wide_from).astype(np.int64)[line]
+    keys = least[wide, np.arange(n)]
+    inside = np.arange(n) + RUN - 1 + np.where(wide, WIDE, NARROW) <= bounds[1:][line]
+    keys, line = keys[inside], line[inside]
+    new = np.append(True, (keys[1:] != keys[:-1]) | (line[1:] != line[:-1]))[:len(keys)]
+    return keys[new], line[new]
+
+
+def counts(hashes: np.ndarray, line: np.ndarray, n: int) -> np.ndarray:
+    """How often each of 15 groups of hashes occurs in each of ``n`` lines, modulo 16, packed into one number."""
+    group = ((hashes >> np.uint64(32)) % np.uint64(15)).astype(np.int64)
+    found = np.bincount(line * 15 + group, minlength=15 * n).reshape(-1, 15)
+    return ((found & 15).astype(np.uint64) << np.arange(0, 60, 4, dtype=np.uint64)).sum(1, dtype=np.uint64)
+
+
 def letter_counts(lines: pa.Array) -> np.ndarray:
-    """How often each of 16 groups of characters occurs in a line, modulo 16, packed into one number."""
+    """The packed counts of each line's characters; the highest four bits are 0."""
     texts = lines.to_pylist()
     letters = np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
     line = np.repeat(np.arange(len(texts)), np.fromiter(map(len, texts), np.int64, len(texts)))
-    counts = np.bincount(line * 16 + (mix(letters + np.uint64(1)) >> np.uint64(60)).astype(np.int64),
-                         minlength=16 * len(texts)).reshape(-1, 16)
-    return ((counts & 15).astype(np.uint64) << np.arange(0, 64, 4, dtype=np.uint64)).sum(1, dtype=np.uint64)
+    return counts(mix(letters + np.uint64(1)), line, len(texts))
+
 
+def word_counts(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The packed counts of each line's words; the highest four bits say how many may be edited, from 1 to 15 (or more)."""
+    size = np.diff(bounds)
+    edits = np.clip(size // WORDS_AN_EDIT, 1, 15).astype(np.uint64)
+    return counts(hashes, np.repeat(np.arange(len(size)), size), len(size)) | edits << np.uint64(60)
 
-def _common(a: str, b: str, end: bool) -> int:
-    """Length of the longest common start, or end, of two texts."""
+
+def likely(edits: int) -> Callable[[Column, Column], Column]:
+    """Whether two lines may be the same by their packed counts, which must be of the same kind."""
+    def compare(a: Column, b: Column) -> Column:
+        words = F.greatest(F.shiftrightunsigned(a, 60), F.shiftrightunsigned(b, 60))
+        steps = [F.abs(reduce(sub, [F.shiftrightunsigned(x, i).bitwiseAND(F.lit(15)) for x in (a, b)])) for i in range(0, 60, 4)]
+        apart = reduce(add, [F.least(x, 16 - x) for x in steps])
+        # An edit of one character can part or join up to three words.
+        return (F.when(words == 0, differing(a, b) <= 2 * edits)
+                .otherwise((words == 15) | (apart <= F.greatest(2 * words, F.lit(4 * edits)))))
+
+    return compare
+
+
+def same_line(a: str, b: str, edits: int) -> bool:
+    """Whether few enough edits of characters, or of words, turn one line into the other."""
+    if within(a, b, edits):
+        return True
+    x, y = (re.sub(UNSPACED, r" \1 ", text).encode().split() for text in (a, b))
+    allowed = max(len(x), len(y)) // WORDS_AN_EDIT
+    return allowed > 0 and within(x, y, allowed)
+
+
+def _common(a: Sequence, b: Sequence, end: bool) -> int:
+    """Length of the longest common start, or end, of two texts or lists of words."""
     low, high = 0, min(len(a), len(b))
     while low < high:
         middle = (low + high + 1) // 2
@@ -79,8 +151,8 @@ def _common(a: str, b: str, end: bool) -> int:
     return low
 
 
-def within(a: str, b: str, edits: int) -> bool:
-    """Whether the edit distance of two texts is at most ``edits``."""
+def within(a: Sequence, b: Sequence, edits: int) -> bool:
+    """Whether the edit distance of two texts, or lists of words, is at most ``edits``."""
     if abs(len(a) - len(b)) > edits:
         return False
     same = _common(a, b, False)
@@ -89,7 +161,7 @@ def within(a: str, b: str, edits: int) -> bool:
     tall, wide = sorted((a[:len(a) - same], b[:len(b) - same]), key=len, reverse=True)
     if len(tall) <= edits:
         return True
-    places: dict[str, int] = {}
+    places: dict[str | bytes, int] = {}
     for i, letter in enumerate(tall):
         places[letter] = places.get(letter, 0) | 1 << i
     # Column j of the table holds rows j - edits to j + edits, lowest bit first, as steps up or down from row to row.
@@ -122,6 +194,14 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS, shortest: int = SHORTEST
 
     long = lines.filter(F.length("text") >= shortest).select("id", "text")
 
+    # From so many words on, a line within the edits of characters also keeps a passage that is long enough.
+    by_passage = max(9 * edits + 7, WORDS_AN_EDIT - 1 + 2 * edits)
+    wide_from = max(2 * WORDS_AN_EDIT, 12 * edits + 10)
+
+    def rows(keys: np.ndarray, ids: pa.Array, line: np.ndarray, traits: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), ids.take(pa.array(line)),
+                                           pa.array(traits[line].view(np.int64))], ["key", "id", "trait"])
+
     def filed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[bytes] = set()
         for batch in batches:
@@ -134,18 +214,24 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS, shortest: int = SHORTEST
                 seen.clear()
             batch = batch.take(pa.array(new, pa.int64()))
             for start, texts in slices(batch.column("text"), 1_000_000):
-                keys = segment_keys(texts, edits, shortest)
-                line, _ = np.nonzero(keys)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys[keys != 0].view(np.int64)), batch.column("id").slice(start, len(texts)).take(pa.array(line)),
-                     pa.array(letter_counts(texts)[line].view(np.int64))], ["key", "id", "trait"])
+                ids = batch.column("id").slice(start, len(texts))
+                words, bounds = words_of(pc.replace_substring_regex(texts, UNSPACED, r" \1 "))
+                hashes = word_hashes(words)
+                keys, line = passage_keys(hashes, bounds, wide_from)
+                yield rows(keys, ids, line, word_counts(hashes, bounds))
+                short = pa.array(np.diff(bounds) < by_passage)
+                texts, ids = texts.filter(short), ids.filter(short)
+                if len(texts):
+                    keys = segment_keys(texts, edits, shortest)
+                    line, _ = np.nonzero(keys)
+                    yield rows(keys[keys != 0], ids, line, letter_counts(texts))
 
     @F.arrow_udf("boolean")
     def same(a: pa.Array, b: pa.Array) -> pa.Array:
-        return pa.array([within(x, y, edits) for x, y in zip(a.to_pylist(), b.to_pylist())], pa.bool_())
+        return pa.array([same_line(x, y, edits) for x, y in zip(a.to_pylist(), b.to_pylist())], pa.bool_())
 
     members = long.mapInArrow(filed, "key long, id binary, trait long")
-    found = link(members, long, lambda a, b: differing(a, b) <= 2 * edits, same)
+    found = link(members, long, likely(edits), same)
     groups = (lines.select("doc_id", "line_no", "id").join(found, "id", "left")
               .select("doc_id", "line_no", F.coalesce("component", "id").alias("line")))
     first = groups.groupBy("line").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.count("*").alias("n"))

@@ -98,5 +98,5 @@ def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def find_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """List every line that repeats an earlier one, up to two edits."""
+    """List every line that repeats an earlier one, up to a few edits."""
     return repeated_lines(read(spark, tables_dir, "documents"))

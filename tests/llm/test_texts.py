@@ -232,6 +232,28 @@ def test_repeated_lines_against_all_pairs(spark):
         assert left.get(i) == (text if not any(g[0] == i for g in gone) else "\n".join(rest) or None)
 
 
+def test_long_lines_may_differ_in_more_words(spark):
+    """Copies with edited words are found exactly up to one edit in 15 words, in texts with and without spaces."""
+    rng, texts = random.Random(8), []
+    for i, n in enumerate((14, 15, 16, 24, 25, 29, 30, 33, 34, 45, 60, 100, 250)):
+        for unspaced in (False, True):
+            words = [chr(rng.randrange(0x4e00, 0x9000)) for _ in range(n)] if unspaced else prose(200 + i, n).split()
+            copies = [list(words) for _ in range(3)]
+            for copy, edits in zip(copies[1:], (n // 15, n // 15 + 1)):
+                for k in range(edits):  # evenly spread, so that no longer run than needed stays whole
+                    copy[(k + 1) * n // (edits + 1)] = "\u9fa0" if unspaced else "different"
+            texts += [("" if unspaced else " ").join(copy) for copy in copies]
+    docs = made(spark, texts)
+    root = list(range(len(texts)))
+    for a, x in enumerate(texts):
+        for b, y in enumerate(texts[:a]):
+            if x == y or a // 3 == b // 3 and min(len(x), len(y)) >= lines.SHORTEST and lines.same_line(x, y, 2):
+                root = [min(root[a], root[b]) if r in (root[a], root[b]) else r for r in root]
+    got = {(r.doc_id, r.first_doc_id) for r in lines.repeated_lines(docs).collect()}
+    assert got == {(i, r) for i, r in enumerate(root) if i != r}
+    assert {(3 * i + 1, 3 * i) for i in range(2, 26, 2)} <= got  # one replaced word or more, in texts with spaces
+
+
 def test_language_codes_sum_to_one(spark):
     texts = ODD + [prose(i, 50, ("the of and ing er th" if i % 2 else "der ung ein sch ich au").split()) for i in range(60)]
     langs = [None] * len(ODD) + ["en" if i % 2 else "de" for i in range(60)]
