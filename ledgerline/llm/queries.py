@@ -13,6 +13,8 @@ from ledgerline.llm.lattice import score_texts
 from ledgerline.llm.lines import repeated_lines
 from ledgerline.llm.minhash import near_duplicates
 from ledgerline.llm.packing import pack_documents
+from ledgerline.llm.personal import KINDS, fit_personal, personal_spans
+from ledgerline.llm.phrases import collocations
 from ledgerline.llm.quality import fit_quality, quality
 from ledgerline.llm.shard_table import place
 from ledgerline.llm.syncmers import edited_fingerprints
@@ -100,3 +102,23 @@ def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def find_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """List every line that repeats an earlier one, up to a few edits."""
     return repeated_lines(read(spark, tables_dir, "documents"))
+
+
+def mine_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """List the phrases of each language whose words belong together."""
+    return collocations(read(spark, tables_dir, "documents"))
+
+
+def find_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Find personal data in every document; the plain cases are counted and have a checksum."""
+    docs = read(spark, tables_dir, "documents")
+    found = docs.select("doc_id", personal_spans(fit_personal(docs), F.col("text")).alias("found"))
+
+    def listed(spans: Column) -> Column:
+        names = F.array(*map(F.lit, KINDS))
+        return F.concat_ws(",", F.transform(spans, lambda x: F.concat_ws(":", F.get(names, x["kind"]), x["start"], x["end"])))
+
+    plain = F.filter("found", lambda x: x["plain"])
+    return found.select("doc_id", *(F.size(F.filter(plain, lambda x, k=k: x["kind"] == k)).cast("long").alias(f"n_{name}")
+                                    for k, name in enumerate(KINDS)),
+                        F.sha2(listed(plain), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"))
