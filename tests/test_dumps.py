@@ -92,6 +92,19 @@ def test_typed_rows_number_first_then_reject(spark):
         (101, "type:date"), (102, "type:amount")]
 
 
+def test_a_broken_statement_uses_up_its_number(spark):
+    # Made-up statements; the second one is cut off, and the one before it is of another table.
+    lines = spark.createDataFrame([(i, "bank.sql", i, line) for i, line in enumerate([
+        "insert into cities (city_name, region, postal_code) values ('A', 'Kyiv', '01001');",
+        "insert into branches (branch_name) values ('B');",
+        "insert into cities (city_name, region, postal_code) values ('C', 'Ky",
+        "insert into cities (city_name, region, postal_code) values ('D', 'Kyiv', '01003');"])], SCHEMAS["dump_lines"])
+    pairs, unparsed = dumps.parse_dump(lines)
+    rows, rejects = dumps.typed_rows(pairs, "cities", 1, unparsed)
+    assert {r.city_id: r.city_name for r in rows.collect()} == {1: "A", 3: "D"}
+    assert [(r.assigned_id, r.reason) for r in rejects.collect()] == [(2, "unparsable")]
+
+
 def _scan_tuple(text):
     """A hand-written character scanner for one tuple text, or None when it does not parse."""
     s = text.strip()
