@@ -10,8 +10,8 @@ rules so they hold at scale:
   card-owner dimension, so a hot card never meets a join;
 * each ``transaction_id`` counts once (replayed copies are dropped);
 * top-k uses a global ``orderBy().limit()`` (a bounded per-partition sort);
-* tiny fixed tables (transaction types) are broadcast; tables that grow are
-  broadcast only after a size check, and row-level fact joins are salted.
+* tiny fixed tables (transaction types) are broadcast; for tables that grow
+  Spark picks the join, and row-level fact joins are salted.
 """
 
 from __future__ import annotations
