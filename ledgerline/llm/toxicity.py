@@ -13,12 +13,12 @@ read. Null and empty texts have no features and get the score of the intercept.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -103,21 +103,31 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(out + self.intercept, -500, 500)))
 
 
-def fit_logistic(text: np.ndarray, row: np.ndarray, ratio: np.ndarray, labels: np.ndarray, toxic_share: float,
+def fit_logistic(bounds: np.ndarray, row: np.ndarray, ratio: np.ndarray, labels: np.ndarray, toxic_share: float,
                  rounds: int = 150, penalty: float = 1e-3) -> tuple[np.ndarray, float]:
     """Weights and intercept by gradient steps over all texts; classes count equally, then the intercept is set back
-    to ``toxic_share``."""
+    to ``toxic_share``.
+
+    Text ``i`` has the features ``row[bounds[i]:bounds[i + 1]]``. Only these are held for all texts; everything else is
+    made anew for about a million features at a time.
+    """
     weights, bias = np.zeros(len(ratio)), 0.0
     worth = np.where(labels == 1, 0.5 / max(1, (labels == 1).sum()), 0.5 / max(1, (labels == 0).sum()))
-    scaled = ratio[row]
+    cuts = np.unique(np.append(np.searchsorted(bounds, np.arange(0, len(row), 1_000_000)), len(labels)))
     past, past_bias = np.full(len(ratio), 1e-12), 1e-12
     for _ in range(rounds):
-        given = 1 / (1 + np.exp(-np.clip(np.bincount(text, scaled * weights[row], len(labels)) + bias, -500, 500)))
-        off = (given - labels) * worth
-        slope = np.bincount(row, scaled * off[text], len(ratio)) + penalty * weights / len(labels)
-        past, past_bias = past + slope ** 2, past_bias + off.sum() ** 2
+        slope, off_by = penalty * weights / len(labels), 0.0
+        scaled = weights * ratio
+        for start, end in zip(np.append(0, cuts), cuts):
+            rows, size = row[bounds[start]:bounds[end]], np.diff(bounds[start:end + 1])
+            text = np.repeat(np.arange(end - start, dtype=np.int32), size)
+            given = 1 / (1 + np.exp(-np.clip(np.bincount(text, scaled[rows], end - start) + bias, -500, 500)))
+            off = (given - labels[start:end]) * worth[start:end]
+            slope += ratio * np.bincount(rows, off[text], len(ratio))
+            off_by += off.sum()
+        past, past_bias = past + slope ** 2, past_bias + off_by ** 2
         weights -= 0.1 * slope / np.sqrt(past)
-        bias -= 0.1 * off.sum() / np.sqrt(past_bias)
+        bias -= 0.1 * off_by / np.sqrt(past_bias)
     return weights * ratio, bias + np.log(toxic_share / (1 - toxic_share))
 
 
@@ -140,14 +150,16 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = 4_000) ->
                 text, row = model.features(texts)
                 yield pa.RecordBatch.from_pydict({
                     "label": batch.column("label").slice(start, len(texts)).cast(pa.int32()),
-                    "rows": pa.ListArray.from_arrays(
-                        np.searchsorted(text, np.arange(len(texts) + 1)).astype(np.int32), row.astype(np.int32))})
-
-    seen = sample.mapInArrow(featured, "label int, rows array<int>").toArrow()
-    rows = seen["rows"].combine_chunks()
-    text = np.repeat(np.arange(len(seen)), pc.list_value_length(rows).to_numpy())
-    weights, intercept = fit_logistic(text, rows.flatten().to_numpy(), telling["ratio"].to_numpy(),
-                                      seen["label"].to_numpy(), share)
+                    # Features fit 16 bits, which the driver gets for all texts of the sample.
+                    "rows": [row[a:b].astype(np.uint16).tobytes() for a, b in itertools.pairwise(
+                        np.searchsorted(text, np.arange(len(texts) + 1)))]})
+
+    labels, rows = [], []
+    for part in sample.mapInArrow(featured, "label int, rows binary").toLocalIterator():
+        labels.append(part.label)
+        rows.append(np.frombuffer(part.rows, np.uint16))
+    weights, intercept = fit_logistic(np.append(0, np.cumsum([len(x) for x in rows])), np.concatenate(rows),
+                                      telling["ratio"].to_numpy(), np.array(labels), share)
     return ToxicityModel(model.buckets, weights, intercept)
 
 
