@@ -69,3 +69,36 @@ def link_duplicate_customers(db: BankTables) -> DataFrame:
               .select("customer_id", F.coalesce("component", "customer_id").alias("person_id")))
     return (people.join(people.groupBy("person_id").agg(F.count("*").alias("record_count")), "person_id")
             .select("customer_id", "person_id", "record_count"))
+
+
+#: Tables whose rows belong to a customer.
+OWNED = ("accounts", "service_requests", "feedback")
+
+
+def merge_customers(db: BankTables, persons: DataFrame) -> BankTables:
+    """One record for each person of ``persons`` (``customer_id, person_id``), to which all their rows move.
+
+    Every column takes its value from the person's first record that has one. Rows of unknown customers stay as they are.
+    Only records that go are joined to the rows that refer to them.
+    """
+    columns = [c for c in db.customers.columns if c != "customer_id"]
+    merged = (db.customers.join(persons.select("customer_id", "person_id"), "customer_id").groupBy("person_id")
+              .agg(*(F.min_by(c, F.when(F.col(c).isNotNull(), F.col("customer_id"))).alias(c) for c in columns))
+              .select(F.col("person_id").alias("customer_id"), *columns).select(*db.customers.columns))
+    moved = persons.filter("customer_id != person_id").select("customer_id", "person_id")
+
+    def of_persons(table: DataFrame) -> DataFrame:
+        return (table.join(moved, "customer_id", "left")
+                .withColumn("customer_id", F.coalesce("person_id", "customer_id")).select(*table.columns))
+
+    return db.replace(customers=merged, **{t: of_persons(db.table(t)) for t in OWNED})
+
+
+def count_owned(db: BankTables) -> DataFrame:
+    """The customers, as ``person_id`` and their columns, with the numbers of their accounts, requests and feedback rows."""
+    out = db.customers
+    for table, name in zip(OWNED, ("accounts", "requests", "feedback_count")):
+        out = out.join(db.table(table).groupBy("customer_id").agg(F.count("*").alias(name)), "customer_id", "left")
+    return (out.fillna(0, ["accounts", "requests", "feedback_count"]).withColumnRenamed("customer_id", "person_id")
+            .select("person_id", "last_name", "first_name", "phone_number", "email", "city_id", "address",
+                    "identification_code_number", "passport_number", "accounts", "requests", "feedback_count"))

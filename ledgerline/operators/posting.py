@@ -236,6 +236,32 @@ def account_statements(db: BankTables, folded: DataFrame) -> DataFrame:
                     _from_cents("balance_after_cents").alias("balance_after")))
 
 
+def balances_on(db: BankTables, folded: DataFrame, asked: DataFrame) -> DataFrame:
+    """What accounts held on given days, ``account_id, date``: adds ``balance``.
+
+    A posting counts from its own date on, however late it arrived. Postings and questions are first reduced to one row per
+    account and day, so an account's running sum goes over no more rows than there are days, however busy it is.
+    """
+    signed = F.when(F.col("is_credit"), F.col("amount_cents")).otherwise(-F.col("amount_cents"))
+    moved = folded.filter("posted").select("account_id", "date", signed.alias("cents"), F.lit(False).alias("asked"))
+    days = (moved.union(asked.select("account_id", "date", F.lit(0).cast("long"), F.lit(True))).groupBy("account_id", "date")
+            .agg(F.sum("cents").alias("cents"), F.max("asked").alias("asked")))
+    so_far = F.sum("cents").over(Window.partitionBy("account_id").orderBy("date"))
+    return (days.withColumn("cents", so_far).filter("asked")
+            .join(db.accounts.select("account_id", _cents("balance").alias("opening_cents")), "account_id")
+            .select("account_id", "date", ((F.col("opening_cents") + F.col("cents")).cast("decimal(20,0)") / 100)
+                    .cast("decimal(20,2)").alias("balance")))
+
+
+def balances_at_requests(db: BankTables, folded: DataFrame) -> DataFrame:
+    """For each service request, what each account of its customer held on the day it was filed."""
+    accounts = db.accounts.select("account_id", "customer_id")
+    requests = db.service_requests.select("request_id", "customer_id", F.col("date_requested").alias("date"))
+    asked = requests.select("customer_id", "date").distinct().join(accounts, "customer_id")
+    held = balances_on(db, folded, asked).join(accounts, "account_id")
+    return requests.join(held, ["customer_id", "date"]).select("request_id", "account_id", "date", "balance")
+
+
 def account_results(db: BankTables, folded: DataFrame) -> DataFrame:
     """Per account: opening and final balance, credits, debits and posted count."""
     posted = (folded.filter(F.col("posted"))

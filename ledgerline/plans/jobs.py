@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.schema import BANK_TABLES, RULES
 
-from ledgerline.operators import customers, lookups, posting, quality, reports, routines, views, writes
+from ledgerline.operators import customers, lookups, posting, quality, reach, reports, routines, views, writes
 from ledgerline.plans import restore, snapshots
 from ledgerline.session import new_run_dir
 from ledgerline.sources import clustered, dumps
@@ -244,6 +244,28 @@ def run_reconcile_account_balances(spark: SparkSession, tables_dir: str) -> Data
     return posting.account_results(load_bank(spark, tables_dir), folded)
 
 
+def run_balance_on_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What a customer's accounts held when the customer filed a service request."""
+    _, folded = post_and_publish(spark, tables_dir)
+    return posting.balances_at_requests(load_bank(spark, tables_dir), folded)
+
+
+def run_counterpart_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the monthly summaries of who dealt with whom, and answer months and years from them."""
+    monthly = materialize(spark, reach.monthly_reach(load_bank(spark, tables_dir)), new_run_dir(spark, "reach"), "monthly")
+    return reach.reach_by_month_and_year(monthly)
+
+
+def run_merge_duplicate_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the records of each person, and publish customers with all that refers to them."""
+    db, run_dir = load_bank(spark, tables_dir), new_run_dir(spark, "merged-customers")
+    persons = materialize(spark, customers.link_duplicate_customers(db), run_dir, "merged_into")
+    merged = customers.merge_customers(db, persons)
+    snapshots.publish(spark, f"{run_dir}/snapshot", {t: merged.table(t) for t in ("customers", *customers.OWNED)})
+    return customers.count_owned(db.replace(**{t: snapshots.read_published(spark, f"{run_dir}/snapshot", t)
+                                               for t in ("customers", *customers.OWNED)}))
+
+
 def run_card_validity_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.card_validity_mismatches(load_bank(spark, tables_dir))
 
