@@ -40,6 +40,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -126,8 +127,45 @@ _FOLD_READS = ["transaction_id", "account_id", "account_status", "opening_cents"
                "is_credit", "amount_cents", "static_error"]
 
 
+#: Commands of one account that are judged together if none of them can be refused for its balance.
+BLOCK = 512
+
+
+class _Block:
+    """Judges many neighbouring commands of an account that has posted before, without going through them.
+
+    A block is summed up by its running balance. If no debit takes that below zero and it stays within the limit, all
+    commands that may post do post, and the balances after them are the running ones. Otherwise one of them is
+    refused, which changes what follows, so the block is left to the fold.
+    """
+
+    def __init__(self, batch: pa.RecordBatch):
+        self.account, self.ids = (batch.column(c).to_numpy() for c in ("account_id", "transaction_id"))
+        self.credit = batch.column("is_credit").to_numpy(zero_copy_only=False)
+        amount = pc.fill_null(batch.column("amount_cents"), 0).to_numpy()
+        self.delta = np.where(self.credit, amount, -amount)
+        self.error = batch.column("static_error").is_valid().to_numpy(zero_copy_only=False)
+        self.card_valid = pc.fill_null(batch.column("card_validity"), True).to_numpy(zero_copy_only=False)
+
+    def judge(self, start: int, account_status: str | None, balance: int, last_id: int):
+        """``(new, posted, valid, balances)`` of the block from ``start``, or None if it is not one or has to be folded."""
+        end = start + BLOCK
+        if end > len(self.ids) or self.account[end - 1] != self.account[start]:
+            return None
+        new = self.ids[start:end] != np.append(last_id, self.ids[start:end - 1])
+        valid = (np.full(BLOCK, account_status == "Open") if account_status in ("Open", "Closed", "Frozen")
+                 else self.card_valid[start:end])
+        posted = new & valid & ~self.error[start:end]
+        balances = balance + np.cumsum(np.where(posted, self.delta[start:end], 0))
+        refused = posted & ((np.abs(balances) >= BALANCE_LIMIT_CENTS) | (~self.credit[start:end] & (balances < 0)))
+        return None if refused.any() else (new, posted, valid, balances)
+
+
 def _fold_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Fold sorted commands account by account, carrying state across batches."""
+    """Fold sorted commands account by account, carrying state across batches.
+
+    Long runs of one account are judged in blocks where possible, so a busy account costs little more than its refusals.
+    """
     current = None
     last_id = None
     balance = 0
@@ -142,13 +180,27 @@ def _fold_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         keep = np.ones(n, dtype=bool)
         accounts = cols["account_id"]
         ids = cols["transaction_id"]
+        blocks, judged, folded = _Block(batch), 0, 0  # rows before these are done, and known to need the fold
         for i in range(n):
+            if i < judged:
+                continue
             account = accounts[i]
             if account != current:
                 current = account
                 last_id = None
                 balance = cols["opening_cents"][i]
                 has_posted = False
+            if has_posted and i >= folded:
+                block, end = blocks.judge(i, cols["account_status"][i], balance, last_id), i + BLOCK
+                if block:
+                    new, posted, valid, balances = block
+                    keep[i:end], out_posted[i:end], out_balance[i:end] = new, posted, balances
+                    errors = cols["static_error"][i:end]
+                    out_status[i:end] = ["error" if e else "posted" if v else "skipped" for e, v in zip(errors, valid)]
+                    out_reason[i:end] = [e or (None if v else "card_invalid") for e, v in zip(errors, valid)]
+                    balance, last_id, judged = int(balances[-1]), ids[end - 1], end
+                    continue
+                folded = end
             if ids[i] == last_id:
                 # A replayed copy of the previous command: already judged.
                 keep[i] = False

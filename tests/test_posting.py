@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 from decimal import Decimal
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -104,3 +106,29 @@ def test_tables_against_row_by_row(spark, sub):
     for r in recon:
         assert r.final_balance == r.opening_balance + r.credits - r.debits
         assert r.final_balance == balance[r.account_id]
+
+
+@pytest.mark.parametrize("block", [2, 7, 64])
+def test_blocks_change_nothing(monkeypatch, block):
+    """Long runs of made-up commands fold the same, whether they are judged one by one or in blocks."""
+    rng = random.Random(block)
+    rows, number = [], 0
+    for account, status in enumerate(["Open", "Closed", None, "Open", "Frozen", "open"]):
+        for _ in range(400):
+            number += rng.random() > 0.1  # some commands come twice
+            rng_of = random.Random(number)
+            rows.append((number, account, status, 50_000, rng_of.choice([True, True, None, False]), rng_of.random() < 0.55,
+                         rng_of.choice([-20, 500, 3_000, 10 ** 10 - 70_000 if account == 3 and rng_of.random() < 0.1 else 7]),
+                         "missing_value" if rng_of.random() < 0.05 else None))
+    schema = pa.schema([("transaction_id", pa.int64()), ("account_id", pa.int64()), ("account_status", pa.string()),
+                        ("opening_cents", pa.int64()), ("card_validity", pa.bool_()), ("is_credit", pa.bool_()),
+                        ("amount_cents", pa.int64()), ("static_error", pa.string())] + [(c, pa.int64()) for c in posting.PASS_THROUGH])
+    table = pa.table([list(column) for column in zip(*rows)] + [[0] * len(rows)] * len(posting.PASS_THROUGH), schema=schema)
+
+    def folded(size):
+        monkeypatch.setattr(posting, "BLOCK", size)
+        return pa.Table.from_batches(posting._fold_batches(iter(table.to_batches(max_chunksize=500)))).to_pylist()
+
+    one_by_one = folded(10 ** 9)
+    assert folded(block) == one_by_one
+    assert {row["reason"] for row in one_by_one} == {None, "missing_value", "card_invalid", "insufficient_balance", "balance_overflow"}
