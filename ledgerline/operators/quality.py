@@ -176,6 +176,13 @@ def bank_integrity_audit(db: BankTables) -> DataFrame:
     return _union(frames, db)
 
 
+def audit_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The violations that only one of two audits has, with ``change``: ``appeared`` or ``resolved``."""
+    both = old.select(*_OUT, F.lit(1).alias("was")).union(new.select(*_OUT, F.lit(0)))
+    return (both.groupBy(*_OUT).agg(F.min("was").alias("low"), F.max("was").alias("high")).filter("low = high")
+            .select(*_OUT, F.when(F.col("high") == 1, "resolved").otherwise("appeared").alias("change")))
+
+
 def deduplicated(db: BankTables) -> BankTables:
     """Each table with exact repeated rows kept once."""
     return BankTables(**{t: db.table(t).distinct() for t in BANK_TABLES})

@@ -10,6 +10,7 @@ root (see ``ledgerline.session``).
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.schema import BANK_TABLES, RULES
 
-from ledgerline.operators import customers, lookups, posting, quality, reach, reports, routines, views, writes
+from ledgerline.operators import customers, lookups, posting, pseudonyms, quality, reach, reports, routines, views, writes
 from ledgerline.plans import restore, snapshots
 from ledgerline.session import new_run_dir
 from ledgerline.sources import clustered, dumps
@@ -250,6 +251,17 @@ def run_balance_on_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     return posting.balances_at_requests(load_bank(spark, tables_dir), folded)
 
 
+def run_pseudonymize_bank(spark: SparkSession, tables_dir: str, secret: str | None = None) -> DataFrame:
+    """Write a copy of the bank without identifying values and list its tokens.
+
+    Without a ``secret``, a new one is drawn and forgotten, so the tokens of two runs can't be matched.
+    """
+    copy = pseudonyms.pseudonymize(load_bank(spark, tables_dir), secret or secrets.token_hex(32))
+    snapshot = f"{new_run_dir(spark, 'pseudonyms')}/snapshot"
+    snapshots.publish(spark, snapshot, {t: copy.table(t) for t in BANK_TABLES})
+    return pseudonyms.tokens(copy.replace(**{t: snapshots.read_published(spark, snapshot, t) for t in pseudonyms.IDENTIFYING}))
+
+
 def run_counterpart_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the monthly summaries of who dealt with whom, and answer months and years from them."""
     monthly = materialize(spark, reach.monthly_reach(load_bank(spark, tables_dir)), new_run_dir(spark, "reach"), "monthly")
