@@ -138,7 +138,10 @@ class LanguageModel:
 
 
 def fit_languages(docs: DataFrame, per_language: int = 600, order: int = ORDER) -> LanguageModel:
-    """Learn every language in ``lang`` from about ``per_language`` of its texts."""
+    """Learn the languages in ``lang`` from about ``per_language`` texts of each.
+
+    The model must fit every task, so of more than 200 languages only the 200 with the most texts are learned.
+    """
     filled = docs.select("doc_id", "lang", "text").filter(F.col("text").isNotNull())
     chosen = choose_rows(filled.select("doc_id", "lang"), "lang", per_language)
     sample = stored(filled.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("lang", "text"))

@@ -14,10 +14,21 @@ WORDS = 5
 BLANK = r"[\x20\x09-\x0D]+"
 
 
+def word_hashes(text: Column) -> Column:
+    """64-bit hashes of a text's words, in text order."""
+    words = F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), BLANK), "")
+    return F.transform(words, lambda word: F.xxhash64(word))
+
+
+def run_hashes(words: Column, n: int) -> Column:
+    """Hashes of all runs of ``n`` words, given the words' hashes. That of all words of a short text is its shingle."""
+    starts = F.when(F.size(words) >= n, F.sequence(F.lit(1), F.size(words) - n + 1)).otherwise(F.array().cast("array<int>"))
+    return F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, n)))
+
+
 def shingle_hashes(text: Column) -> Column:
     """64-bit hashes of a text's shingles, in text order."""
-    text = F.coalesce(text, F.lit(""))
-    hashes = F.transform(F.array_remove(F.split(F.lower(text), BLANK), ""), lambda w: F.xxhash64(w))
+    hashes = word_hashes(text)
 
     def runs(h: Column) -> Column:
         whole = F.when(F.size(h) > 0, F.array(F.xxhash64(h))).otherwise(F.array().cast("array<bigint>"))

@@ -183,6 +183,14 @@ def test_benchmark_items_against_all_pairs(spark):
     assert decontamination.contained_items(made(spark, texts), bench.limit(0)).count() == 0
 
 
+def test_short_items_inside_long_texts(spark):
+    texts = [prose(1, 3_000) + " Who wrote\nHamlet then " + prose(2, 20), "who wrote hamlet", "who wrote", "the wrote hamlet who", None,
+             "as you like it or not", "it"]
+    bench = spark.createDataFrame(list(enumerate(["who wrote Hamlet", "as you like it", "it", None, ""])), "item_id long, text string")
+    found = decontamination.contained_items(made(spark, texts), bench).select("doc_id", "item_id").collect()
+    assert sorted(map(tuple, found)) == [(0, 0), (1, 0), (5, 1), (6, 2)]
+
+
 def distance(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
