@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.session import work_root
+from ledgerline.session import cut_lineage
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -14,9 +14,8 @@ def components(edges: DataFrame) -> DataFrame:
     Every round hangs the neighbours of each id under the smallest of them, first the larger neighbours,
     then the smaller ones, until nothing changes. Rounds grow with the logarithm of the longest path.
     """
-    work_root(edges.sparkSession)
-    edges = (edges.filter(F.col("a") != F.col("b"))
-             .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint())
+    edges = cut_lineage(edges.filter(F.col("a") != F.col("b"))
+                        .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     last = None
     while True:
         # One row, whatever the number of edges.
@@ -29,6 +28,7 @@ def components(edges: DataFrame) -> DataFrame:
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
         up = both.join(least, "a").filter("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
         least = up.groupBy("a").agg(F.min("b").alias("least"))
-        edges = (up.join(least, "a").select(F.explode(F.array(F.struct("a", F.col("least").alias("b")),
-                                                              F.struct(F.col("b").alias("a"), F.col("least").alias("b")))))
-                 .select("col.*").filter("a != b").distinct().checkpoint())
+        edges = cut_lineage(up.join(least, "a")
+                            .select(F.explode(F.array(F.struct("a", F.col("least").alias("b")),
+                                                      F.struct(F.col("b").alias("a"), F.col("least").alias("b")))))
+                            .select("col.*").filter("a != b").distinct())

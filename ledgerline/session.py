@@ -14,9 +14,10 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
+FREE_SHUFFLES_KEY = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # Settings every job relies on: AQE re-plans joins at run time and splits
 # skewed shuffle partitions; UTC keeps dates stable; Arrow moves batches to the
@@ -77,3 +78,18 @@ def work_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
     """The path of a new, unique folder under the work root, which the first write to it creates."""
     return os.path.join(work_root(spark), "runs", f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """``df`` as a reliable checkpoint under the work root; the shuffles that led to it are freed at once.
+
+    Without that, a job of many steps holds the shuffle files of all of them until the driver collects garbage.
+    """
+    spark = df.sparkSession
+    work_root(spark)
+    before = spark.conf.get(FREE_SHUFFLES_KEY)
+    spark.conf.set(FREE_SHUFFLES_KEY, "true")
+    try:
+        return df.select("*").checkpoint()  # a new query, so no other action relies on its shuffles
+    finally:
+        spark.conf.set(FREE_SHUFFLES_KEY, before)
