@@ -28,16 +28,17 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
-from operator import add, sub
+from operator import add
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from ledgerline.llm.arrays import BASE, mix, slices, word_hashes, words_of
-from ledgerline.llm.linking import differing, link
+from ledgerline.llm.linking import link
 
 SHORTEST = 20
 EDITS = 2
@@ -46,6 +47,11 @@ WORDS_AN_EDIT = 15
 RUN, NARROW, WIDE = 5, 3, 6
 #: Thai to Burmese, Khmer, kana and Chinese characters are written without spaces; each counts as a word.
 UNSPACED = "([\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff])"
+#: The numbers from 0 to 7 as bits, of which one changes with every step, also from 7 to 0.
+CIRCLE = np.array([0b0000, 0b0001, 0b0011, 0b0111, 0b1111, 0b1110, 0b1100, 0b1000], np.uint64)
+#: Numbers that hold the word counts of a line.
+WORD_COUNTS = 4
+COUNTS = ["letters", *(f"words_{i}" for i in range(WORD_COUNTS))]
 INVERSE = np.uint64(pow(int(BASE), -1, 2 ** 64))
 #: Lines that a task remembers, so as to file a line that recurs in its documents only once.
 REMEMBERED = 500_000
@@ -97,41 +103,56 @@ def passage_keys(hashes: np.ndarray, bounds: np.ndarray, wide_from: int) -> tupl
     return keys[new], line[new]
 
 
-def counts(hashes: np.ndarray, line: np.ndarray, n: int) -> np.ndarray:
-    """How often each of 15 groups of hashes occurs in each of ``n`` lines, modulo 16, packed into one number."""
-    group = ((hashes >> np.uint64(32)) % np.uint64(15)).astype(np.int64)
-    found = np.bincount(line * 15 + group, minlength=15 * n).reshape(-1, 15)
-    return ((found & 15).astype(np.uint64) << np.arange(0, 60, 4, dtype=np.uint64)).sum(1, dtype=np.uint64)
+def counts(hashes: np.ndarray, line: np.ndarray, n: int, longs: int) -> np.ndarray:
+    """How often each group of hashes occurs in each of ``n`` lines (rows), modulo 8; 16 groups go into one number.
+
+    Two counts differ in as many of their four bits as they are apart on the circle from 0 to 7.
+    """
+    groups = np.uint64(16 * longs)
+    group = ((hashes >> np.uint64(32)) % groups).astype(np.int64)
+    found = np.bincount(line * int(groups) + group, minlength=n * int(groups)).reshape(n, longs, 16)
+    return (CIRCLE[found & 7] << np.arange(0, 64, 4, dtype=np.uint64)).sum(2, dtype=np.uint64)
 
 
 def letter_counts(lines: pa.Array) -> np.ndarray:
-    """The packed counts of each line's characters; the highest four bits are 0."""
+    """The packed counts of each line's characters."""
     texts = lines.to_pylist()
     letters = np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
     line = np.repeat(np.arange(len(texts)), np.fromiter(map(len, texts), np.int64, len(texts)))
-    return counts(mix(letters + np.uint64(1)), line, len(texts))
+    return counts(mix(letters + np.uint64(1)), line, len(texts), 1)
 
 
-def word_counts(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The packed counts of each line's words; the highest four bits say how many may be edited, from 1 to 15 (or more)."""
-    size = np.diff(bounds)
-    edits = np.clip(size // WORDS_AN_EDIT, 1, 15).astype(np.uint64)
-    return counts(hashes, np.repeat(np.arange(len(size)), size), len(size)) | edits << np.uint64(60)
+def hashed_words(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of the words of all lines, and where each line's begin."""
+    words, bounds = words_of(pc.replace_substring_regex(lines, UNSPACED, r" \1 "))
+    return word_hashes(words), bounds
 
 
 def likely(edits: int) -> Callable[[Column, Column], Column]:
-    """Whether two lines may be the same by their packed counts, which must be of the same kind."""
+    """Whether two lines may be the same by their packed counts of letters or of words."""
+    def apart(a: Column, b: Column, names: list[str]) -> Column:
+        return reduce(add, [F.bit_count(a[x].bitwiseXOR(b[x])) for x in names])
+
     def compare(a: Column, b: Column) -> Column:
-        words = F.greatest(F.shiftrightunsigned(a, 60), F.shiftrightunsigned(b, 60))
-        steps = [F.abs(reduce(sub, [F.shiftrightunsigned(x, i).bitwiseAND(F.lit(15)) for x in (a, b)])) for i in range(0, 60, 4)]
-        apart = reduce(add, [F.least(x, 16 - x) for x in steps])
-        # An edit of one character can part or join up to three words.
-        return (F.when(words == 0, differing(a, b) <= 2 * edits)
-                .otherwise((words == 15) | (apart <= F.greatest(2 * words, F.lit(4 * edits)))))
+        return ((apart(a, b, COUNTS[:1]) <= 2 * edits)
+                | (apart(a, b, COUNTS[1:]) <= 2 * F.greatest(a["allowed"], b["allowed"])))
 
     return compare
 
 
+@F.arrow_udf(StructType([StructField(x, LongType()) for x in [*COUNTS, "allowed"]]))
+def line_counts(lines: pa.Array) -> pa.Array:
+    """The packed counts of each line's letters and words, and how many of its words may be edited."""
+    out = [np.zeros((0, len(COUNTS) + 1), np.uint64)]
+    for _, texts in slices(lines, 1_000_000):
+        hashes, bounds = hashed_words(texts)
+        size = np.diff(bounds)
+        words = counts(hashes, np.repeat(np.arange(len(size)), size), len(size), WORD_COUNTS)
+        out.append(np.column_stack([letter_counts(texts), words, (size // WORDS_AN_EDIT).astype(np.uint64)]))
+    return pa.StructArray.from_arrays([pa.array(x.view(np.int64)) for x in np.ascontiguousarray(np.concatenate(out).T)],
+                                      [*COUNTS, "allowed"])
+
+
 def same_line(a: str, b: str, edits: int) -> bool:
     """Whether few enough edits of characters, or of words, turn one line into the other."""
     if within(a, b, edits):
@@ -198,9 +219,8 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS, shortest: int = SHORTEST
     by_passage = max(9 * edits + 7, WORDS_AN_EDIT - 1 + 2 * edits)
     wide_from = max(2 * WORDS_AN_EDIT, 12 * edits + 10)
 
-    def rows(keys: np.ndarray, ids: pa.Array, line: np.ndarray, traits: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), ids.take(pa.array(line)),
-                                           pa.array(traits[line].view(np.int64))], ["key", "id", "trait"])
+    def rows(keys: np.ndarray, ids: pa.Array, line: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), ids.take(pa.array(line))], ["key", "id"])
 
     def filed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[bytes] = set()
@@ -215,23 +235,22 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS, shortest: int = SHORTEST
             batch = batch.take(pa.array(new, pa.int64()))
             for start, texts in slices(batch.column("text"), 1_000_000):
                 ids = batch.column("id").slice(start, len(texts))
-                words, bounds = words_of(pc.replace_substring_regex(texts, UNSPACED, r" \1 "))
-                hashes = word_hashes(words)
+                hashes, bounds = hashed_words(texts)
                 keys, line = passage_keys(hashes, bounds, wide_from)
-                yield rows(keys, ids, line, word_counts(hashes, bounds))
+                yield rows(keys, ids, line)
                 short = pa.array(np.diff(bounds) < by_passage)
                 texts, ids = texts.filter(short), ids.filter(short)
                 if len(texts):
                     keys = segment_keys(texts, edits, shortest)
                     line, _ = np.nonzero(keys)
-                    yield rows(keys[keys != 0], ids, line, letter_counts(texts))
+                    yield rows(keys[keys != 0], ids, line)
 
     @F.arrow_udf("boolean")
     def same(a: pa.Array, b: pa.Array) -> pa.Array:
         return pa.array([same_line(x, y, edits) for x, y in zip(a.to_pylist(), b.to_pylist())], pa.bool_())
 
-    members = long.mapInArrow(filed, "key long, id binary, trait long")
-    found = link(members, long, likely(edits), same)
+    members = long.mapInArrow(filed, "key long, id binary")
+    found = link(members, long, likely(edits), same, trait=line_counts)
     groups = (lines.select("doc_id", "line_no", "id").join(found, "id", "left")
               .select("doc_id", "line_no", F.coalesce("component", "id").alias("line")))
     first = groups.groupBy("line").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.count("*").alias("n"))

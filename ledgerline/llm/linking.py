@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.components import components
-from ledgerline.session import work_root
+from ledgerline.session import cut_lineage
 
 
 def filled(x: Column) -> Column:
@@ -34,22 +34,25 @@ def differing(a: Column, b: Column) -> Column:
 
 def link(members: DataFrame, texts: DataFrame, likely: Callable[[Column, Column], Column],
          alike: Callable[[Column, Column], Column], sketch: Callable[[Column], Column] = F.length,
-         close: Callable[[Column, Column], Column] = lambda a, b: F.lit(True)) -> DataFrame:
+         close: Callable[[Column, Column], Column] = lambda a, b: F.lit(True),
+         trait: Callable[[Column], Column] | None = None) -> DataFrame:
     """Components of the texts linked by ``alike``, as ``id, component`` for every id with a link.
 
     ``members`` has a row ``key, id, trait`` for every bucket of a text. ``likely`` compares two traits and
     ``alike`` two texts; a pair is linked if both hold. ``close`` compares what ``sketch`` makes of two texts, and must hold
-    for all that are alike. ``texts`` has the ``text`` of every ``id``, and may repeat it.
+    for all that are alike. With ``trait``, traits are made from the texts of candidates, and ``members`` has none, which keeps
+    its many rows small. ``texts`` has the ``text`` of every ``id``, and may repeat it.
     """
-    work_root(members.sparkSession)
-    buckets = members.repartition("key")
+    buckets, row = members.repartition("key"), F.struct(*(x for x in members.columns if x != "key"))
     # The whole row goes into the minimum, so both sides of the join read the same shuffle.
-    full = (buckets.groupBy("key").agg(F.min(F.struct("id", "trait")).alias("low"), F.max(F.struct("id", "trait")).alias("high"),
+    full = (buckets.groupBy("key").agg(F.min(row).alias("low"), F.max(row).alias("high"),
                                        F.count("*").alias("n")).filter("low.id < high.id").select("key", "n"))
-    open_rows = buckets.join(full, "key").distinct().checkpoint()
+    open_rows = cut_lineage(buckets.join(full, "key").distinct())
     ids = open_rows.groupBy("id").agg(F.sum("n").alias("met"))
-    texts = texts.join(ids, "id").groupBy("id").agg(F.first("text").alias("text"), F.first("met").alias("met")).checkpoint()
-    open_rows = open_rows.drop("n").join(texts.select("id", "met"), "id")
+    traits = [trait(F.col("text")).alias("trait")] if trait else []
+    texts = cut_lineage(texts.join(ids, "id").groupBy("id").agg(F.first("text").alias("text"), F.first("met").alias("met"))
+                        .select("*", *traits))
+    open_rows = open_rows.drop("n").join(texts.drop("text"), "id")
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         first, second = (texts.select(F.col("id").alias(x), F.col("text").alias(f"text_{x}")) for x in "ab")
@@ -60,7 +63,7 @@ def link(members: DataFrame, texts: DataFrame, likely: Callable[[Column, Column]
     stars = (open_rows.join(centre, "key").filter(F.col("id") != F.col("centre.id"))
              .filter(likely(F.col("trait"), F.col("centre.trait")))
              .select(F.col("id").alias("a"), F.col("centre.id").alias("b")))
-    links = confirmed(stars).checkpoint()
+    links = cut_lineage(confirmed(stars))
     found = components(links)
 
     rows = (open_rows.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
@@ -68,10 +71,10 @@ def link(members: DataFrame, texts: DataFrame, likely: Callable[[Column, Column]
     mixed = (rows.groupBy("key", "component").agg(F.count("*").alias("n"))
              .groupBy("key").agg(F.max(F.struct("n", "component")).alias("main"), F.count("*").alias("parts"))
              .filter("parts > 1").select("key", F.col("main.component").alias("main")))
-    rows = rows.join(mixed, "key").checkpoint()
+    rows = cut_lineage(rows.join(mixed, "key"))
     about = (rows.groupBy("id").agg(F.collect_list("key").alias("keys")).join(texts, "id")
              .select("id", "keys", sketch(F.col("text")).alias("sketch")))
-    rows = rows.join(about, "id").checkpoint()
+    rows = cut_lineage(rows.join(about, "id"))
     x, y = rows.filter("component != main").alias("x"), rows.alias("y")
     across = (x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.component") != F.col("y.component"))
                      & ((F.col("y.component") == F.col("y.main")) | (F.col("x.id") < F.col("y.id")))
