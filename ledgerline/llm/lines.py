@@ -14,8 +14,8 @@ lines of 30 words or more. Of every few neighbouring runs of five words, the one
 two lines that share such a passage share a key, wherever it stands. Wider neighbourhoods choose among the
 keys of narrower ones, so lines of different length meet too.
 
-Candidates whose letters, or words, differ too much in number are passed over, as an edit changes two
-counts at most. The others are confirmed by a bit-parallel edit
+Candidates whose letters and words both differ too much in number are passed over, as an edit changes two
+counts by one at most. The others are confirmed by a bit-parallel edit
 distance within a band around the diagonal.
 
 Lines are parted by ``\\n``. Lines shorter than ``shortest`` characters are the same only if
@@ -247,7 +247,8 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS, shortest: int = SHORTEST
 
     @F.arrow_udf("boolean")
     def same(a: pa.Array, b: pa.Array) -> pa.Array:
-        return pa.array([same_line(x, y, edits) for x, y in zip(a.to_pylist(), b.to_pylist())], pa.bool_())
+        # One pair at a time becomes Python text, as a batch may hold thousands of very long lines.
+        return pa.array([same_line(x.as_py(), y.as_py(), edits) for x, y in zip(a, b)], pa.bool_())
 
     members = long.mapInArrow(filed, "key long, id binary")
     found = link(members, long, likely(edits), same, trait=line_counts)
