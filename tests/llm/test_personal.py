@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 
 import numpy as np
 from pyspark.sql import functions as F
 
-from ledgerline.llm import personal
+from ledgerline.llm import personal, queries
 
 #: The plain patterns as they are stated, with their checks.
 STATED = [
@@ -81,3 +82,13 @@ def test_classifier_adds_what_patterns_miss(spark):
     assert sum(not x.plain for spans in found.values() for x in spans) == 4
     nothing = personal.fit_personal(docs.limit(0))
     assert docs.select(F.explode(personal.personal_spans(nothing, F.col("text")))).count() == sum(len(stated(x or "")) for x in texts)
+
+
+def test_plain_cases_are_counted_by_kind(spark, tmp_path):
+    texts = ["a@b.example c@d.example +1 555 010 9999", "10.0.0.1", "4111111111111111 4111-1111-1111-1111 x@y.example", None, "none"]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    for row in queries.find_personal_data(spark, str(tmp_path)).collect():
+        plain = stated(texts[row.doc_id] or "")
+        listed = ",".join(f"{personal.KINDS[kind]}:{start}:{end}" for start, kind, end in plain)
+        assert [row[f"n_{kind}"] for kind in personal.KINDS] == [sum(k == i for _, k, _ in plain) for i in range(4)]
+        assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
