@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
-from ledgerline.operators import reports
+import pytest
+
+from ledgerline.operators import reports, views
 from ledgerline.sources.tables import load_bank
 
 
@@ -34,3 +36,10 @@ def test_fixed_type_table_is_broadcast(spark, sf001):
     db = load_bank(spark, sf001)
     plan = _plan(reports.internal_transactions(db))
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+
+
+@pytest.mark.parametrize("plan", [views.transaction_history], ids=["history"])
+def test_whole_transactions_are_read_once(spark, sf0001, plan):
+    """The search for busy cards and counterparts reads only their ids, and does not repeat the steps before a join."""
+    lines = _plan(plan(load_bank(spark, sf0001))).splitlines()
+    assert sum("FileScan" in line and "transaction_id#" in line for line in lines) == 1
