@@ -22,7 +22,7 @@ each other, so the plan is:
 * everything that does not depend on order (reference checks, missing
   values, the account's status and opening balance, the card's starting
   validity) is decided with joins, in parallel;
-* commands of known accounts are shuffled by ``account_id`` and sorted by
+* commands are shuffled by ``account_id`` and sorted by
   ``(account_id, transaction_id)`` inside each partition (an external,
   spill-capable sort), then one ``mapInArrow`` pass streams the sorted
   batches and carries ``(balance, has_posted)`` from row to row. Memory per
@@ -106,11 +106,11 @@ def prepare_commands(db: BankTables, commands: DataFrame) -> DataFrame:
                    "account_id", "left")
              .withColumn("_card_known", F.lit(True)))
     rows = cmds.join(types, "transaction_type_id", "left")
-    # Card 1 carries a large share of the commands: salted join on the card.
-    rows = salted_join(rows, cards, "bank_card_id", "left", spread_by="transaction_id")
-    # Many commands name no counterpart, and counterpart 1 takes part in many.
+    # Many commands name no counterpart, and counterpart 1 takes part in many. Commands are narrowest before they meet their cards.
     rows = salted_join(rows, _unknown_counterparts(db, cmds), "counterpart_id", "left",
-                       spread_by="transaction_id")
+                       spread_by="transaction_id", counted=cmds)
+    # Card 1 carries a large share of the commands: salted join on the card.
+    rows = salted_join(rows, cards, "bank_card_id", "left", spread_by="transaction_id", counted=cmds)
     unknown = (F.col("_card_known").isNull() | F.col("_account_known").isNull()
                | F.col("_type_known").isNull() | F.col("_cp_unknown").isNotNull())
     error = (F.when(unknown, F.lit("unknown_reference"))
@@ -129,6 +129,8 @@ _FOLD_READS = ["transaction_id", "account_id", "account_status", "opening_cents"
 
 #: Commands of one account that are judged together if none of them can be refused for its balance.
 BLOCK = 512
+#: Stands for the account of an unknown card.
+NO_ACCOUNT = -2 ** 63
 
 
 class _Block:
@@ -140,7 +142,8 @@ class _Block:
     """
 
     def __init__(self, batch: pa.RecordBatch):
-        self.account, self.ids = (batch.column(c).to_numpy() for c in ("account_id", "transaction_id"))
+        self.account = pc.fill_null(batch.column("account_id"), NO_ACCOUNT).to_numpy()
+        self.ids = batch.column("transaction_id").to_numpy()
         self.credit = batch.column("is_credit").to_numpy(zero_copy_only=False)
         amount = pc.fill_null(batch.column("amount_cents"), 0).to_numpy()
         self.delta = np.where(self.credit, amount, -amount)
@@ -178,6 +181,8 @@ def _fold_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         out_balance = np.zeros(n, dtype=np.int64)
         out_posted = np.zeros(n, dtype=bool)
         keep = np.ones(n, dtype=bool)
+        # Unknown accounts have no balance, before or after.
+        unknown = batch.column("opening_cents").is_null().to_numpy(zero_copy_only=False)
         accounts = cols["account_id"]
         ids = cols["transaction_id"]
         blocks, judged, folded = _Block(batch), 0, 0  # rows before these are done, and known to need the fold
@@ -209,7 +214,7 @@ def _fold_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             error = cols["static_error"][i]
             if error is not None:
                 out_status[i], out_reason[i] = "error", error
-                out_balance[i] = balance
+                out_balance[i] = balance or 0
                 continue
             validity = cols["card_validity"][i]
             if has_posted:
@@ -241,7 +246,7 @@ def _fold_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         out = pa.RecordBatch.from_arrays(
             [batch.column("transaction_id"), batch.column("account_id"),
              pa.array(out_status, pa.string()), pa.array(out_reason, pa.string()),
-             pa.array(out_balance, pa.int64()), pa.array(out_posted, pa.bool_()),
+             pa.array(out_balance, pa.int64(), mask=unknown), pa.array(out_posted, pa.bool_()),
              batch.column("is_credit"), batch.column("amount_cents"),
              *[batch.column(c) for c in PASS_THROUGH]],
             names=["transaction_id", "account_id", "status", "reason", "balance_after_cents",
@@ -251,19 +256,14 @@ def _fold_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def fold_outcomes(prepared: DataFrame) -> DataFrame:
     """Per-command outcomes, with ``posted``, ``is_credit`` and ``amount_cents`` kept."""
-    known = prepared.filter(F.col("account_known"))
-    folded = (known.select("transaction_id", "account_id", "account_status", "opening_cents",
-                           "card_validity", "is_credit", "amount_cents", "static_error",
-                           *PASS_THROUGH)
-              .repartition("account_id")
-              .sortWithinPartitions("account_id", "transaction_id")
-              .mapInArrow(_fold_batches, _FOLD_SCHEMA))
-    # Commands of unknown cards or accounts are rare and need no fold.
-    orphans = prepared.filter(~F.col("account_known")).dropDuplicates(["transaction_id"]).select(
-        "transaction_id", "account_id", F.lit("error").alias("status"),
-        F.col("static_error").alias("reason"), F.lit(None).cast("long").alias("balance_after_cents"),
-        F.lit(False).alias("posted"), "is_credit", "amount_cents", *PASS_THROUGH)
-    return folded.unionByName(orphans)
+    # Commands of unknown cards or accounts depend on nothing, so they are spread by their ids.
+    spread = F.when(~F.col("account_known"), F.col("transaction_id"))
+    return (prepared.select("transaction_id", "account_id", "account_status", "opening_cents", "card_validity",
+                            "is_credit", "static_error", *PASS_THROUGH, "account_known")
+            .repartition(F.col("account_id"), spread)
+            .sortWithinPartitions("account_id", "transaction_id")
+            .withColumn("amount_cents", _cents("amount"))
+            .mapInArrow(_fold_batches, _FOLD_SCHEMA))
 
 
 def outcomes_view(folded: DataFrame) -> DataFrame:

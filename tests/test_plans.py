@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from ledgerline.operators import reports, views
+from ledgerline.operators import posting, reports, views
 from ledgerline.sources.tables import load_bank
 
 
@@ -38,7 +38,9 @@ def test_fixed_type_table_is_broadcast(spark, sf001):
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
 
 
-@pytest.mark.parametrize("plan", [views.transaction_history], ids=["history"])
+@pytest.mark.parametrize("plan", [views.transaction_history,
+                                  lambda db: posting.fold_outcomes(posting.prepare_commands(db, db.card_transactions))],
+                         ids=["history", "posting"])
 def test_whole_transactions_are_read_once(spark, sf0001, plan):
     """The search for busy cards and counterparts reads only their ids, and does not repeat the steps before a join."""
     lines = _plan(plan(load_bank(spark, sf0001))).splitlines()
