@@ -9,8 +9,8 @@ at least one then stands unchanged in the other line, shifted by at most ``edits
 therefore filed under its segments, and looks for others under those of its own
 substrings that could be a segment of a line of its size or a little shorter.
 
-Long lines are found by their passages. Few edits leave a run of words unchanged: at least 7, and 10 in
-lines of 30 words or more. Of every few neighbouring runs of five words, the one with the least hash is a key, so
+Long lines are found by their passages. Few edits leave a run of words unchanged: at least 7, 10 in
+lines of 30 words or more, and up to 14 in the longest. Of every few neighbouring runs of five words, the one with the least hash is a key, so
 two lines that share such a passage share a key, wherever it stands. Wider neighbourhoods choose among the
 keys of narrower ones, so lines of different length meet too.
 
@@ -28,6 +28,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
+from itertools import chain
 from operator import add
 
 import numpy as np
@@ -38,13 +39,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from ledgerline.llm.arrays import BASE, mix, slices, word_hashes, words_of
-from ledgerline.llm.linking import link
+from ledgerline.llm.linking import link_open
+from ledgerline.session import cut_lineage
 
 SHORTEST = 20
 EDITS = 2
 WORDS_AN_EDIT = 15
-#: Words in a passage key, and how many neighbouring runs one is chosen from in shorter and in longer lines.
-RUN, NARROW, WIDE = 5, 3, 6
+#: Words in a passage key, and how many neighbouring runs one is chosen from, more of them in longer lines.
+RUN, WIDTHS = 5, (3, 6, 7, 8, 9, 10)
 #: Thai to Burmese, Khmer, kana and Chinese characters are written without spaces; each counts as a word.
 UNSPACED = "([\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff])"
 #: The numbers from 0 to 7 as bits, of which one changes with every step, also from 7 to 0.
@@ -83,21 +85,24 @@ def segment_keys(lines: pa.Array, edits: int, shortest: int) -> np.ndarray:
     return np.stack(keys, 1)
 
 
-def passage_keys(hashes: np.ndarray, bounds: np.ndarray, wide_from: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of the passages of lines, given the hashes of their words, and the line that each key belongs to.
+def words_from(width: int, edits: int) -> int:
+    """From how many words on the edits of a line always leave ``width`` neighbouring runs unchanged."""
+    left = width + RUN - 1  # words of these runs
+    return max(WORDS_AN_EDIT * ((left - 1) // (WORDS_AN_EDIT - left) + 1), (left + 2) * edits + left)
 
-    Lines of ``wide_from`` words or more choose their keys from wider neighbourhoods.
-    """
-    size = np.diff(bounds)
-    padded = np.append(hashes, np.zeros(RUN + WIDE, np.uint64))
+
+def passage_keys(hashes: np.ndarray, bounds: np.ndarray, edits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of the passages of lines, given the hashes of their words, and the line that each key belongs to."""
+    size, n = np.diff(bounds), len(hashes)
+    padded = np.append(hashes, np.zeros(RUN + WIDTHS[-1], np.uint64))
     runs = mix(reduce(add, [padded[j:len(padded) - RUN + 1 + j] * BASE ** np.uint64(j) for j in range(RUN)]))
-    n = len(hashes)
-    narrow = np.minimum.reduce([runs[j:n + WIDE - NARROW + j] for j in range(NARROW)])
-    least = np.stack([narrow[:n], np.minimum(narrow[:n], narrow[WIDE - NARROW:n + WIDE - NARROW])])
+    tier = np.searchsorted([words_from(w, edits) for w in WIDTHS[1:]], size, "right")
     line = np.repeat(np.arange(len(size)), size)
-    wide = (size >= wide_from).astype(np.int64)[line]
-    keys = least[wide, np.arange(n)]
-    inside = np.arange(n) + RUN - 1 + np.where(wide, WIDE, NARROW) <= bounds[1:][line]
+    wide, keys = tier[line], np.zeros(n, np.uint64)
+    for i, width in enumerate(WIDTHS):
+        at = np.flatnonzero(wide == i)
+        keys[at] = np.minimum.reduce([runs[at + j] for j in range(width)])
+    inside = np.arange(n) + RUN - 1 + np.array(WIDTHS)[wide] <= bounds[1:][line]
     keys, line = keys[inside], line[inside]
     new = np.append(True, (keys[1:] != keys[:-1]) | (line[1:] != line[:-1]))[:len(keys)]
     return keys[new], line[new]
@@ -128,36 +133,60 @@ def hashed_words(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return word_hashes(words), bounds
 
 
+def shared_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of rows ``key, id`` sorted by key, those whose key has several ids; a key that fills many batches may repeat some."""
+    # One row of the last key waits for the next batch; if other ids of it were seen, the row was already handed on.
+    held, done = np.zeros((2, 0), np.int64), False
+    for batch in chain(batches, [None]):
+        rows = held
+        if batch is not None:
+            rows = np.concatenate([held, [batch.column(x).to_numpy() for x in ("key", "id")]], 1)
+        if not rows.shape[1]:
+            continue
+        # The held row comes first among those of its key, as they are told apart by the id's distance from it.
+        order = np.lexsort((rows[1].view(np.uint64) - rows[1, :1].view(np.uint64), rows[0]))
+        rows = rows[:, order]
+        rows = rows[:, np.append(True, (rows[:, 1:] != rows[:, :-1]).any(0))]
+        start = np.flatnonzero(np.append(True, rows[0, 1:] != rows[0, :-1]))
+        size = np.diff(np.append(start, rows.shape[1]))
+        keep = np.repeat(size > 1, size)
+        if done:
+            keep[:size[0]] = np.arange(size[0]) > 0
+        held, done = rows[:, start[-1:]], bool(size[-1] > 1 or done and len(start) == 1)
+        yield pa.RecordBatch.from_arrays([pa.array(x[keep]) for x in rows], ["key", "id"])
+
+
 def likely(edits: int) -> Callable[[Column, Column], Column]:
     """Whether two lines may be the same by their packed counts of letters or of words."""
     def apart(a: Column, b: Column, names: list[str]) -> Column:
         return reduce(add, [F.bit_count(a[x].bitwiseXOR(b[x])) for x in names])
 
     def compare(a: Column, b: Column) -> Column:
+        allowed = F.floor(F.greatest(a["words"], b["words"]) / WORDS_AN_EDIT)
         return ((apart(a, b, COUNTS[:1]) <= 2 * edits)
-                | (apart(a, b, COUNTS[1:]) <= 2 * F.greatest(a["allowed"], b["allowed"])))
+                | (F.abs(a["words"] - b["words"]) <= allowed) & (apart(a, b, COUNTS[1:]) <= 2 * allowed))
 
     return compare
 
 
-@F.arrow_udf(StructType([StructField(x, LongType()) for x in [*COUNTS, "allowed"]]))
+@F.arrow_udf(StructType([StructField(x, LongType()) for x in [*COUNTS, "words"]]))
 def line_counts(lines: pa.Array) -> pa.Array:
-    """The packed counts of each line's letters and words, and how many of its words may be edited."""
+    """The packed counts of each line's letters and words, and the number of its words."""
     out = [np.zeros((0, len(COUNTS) + 1), np.uint64)]
-    for _, texts in slices(lines, 1_000_000):
+    for _, texts in slices(lines, 300_000):
         hashes, bounds = hashed_words(texts)
         size = np.diff(bounds)
         words = counts(hashes, np.repeat(np.arange(len(size)), size), len(size), WORD_COUNTS)
-        out.append(np.column_stack([letter_counts(texts), words, (size // WORDS_AN_EDIT).astype(np.uint64)]))
+        out.append(np.column_stack([letter_counts(texts), words, size.astype(np.uint64)]))
     return pa.StructArray.from_arrays([pa.array(x.view(np.int64)) for x in np.ascontiguousarray(np.concatenate(out).T)],
-                                      [*COUNTS, "allowed"])
+                                      [*COUNTS, "words"])
 
 
 def same_line(a: str, b: str, edits: int) -> bool:
     """Whether few enough edits of characters, or of words, turn one line into the other."""
     if within(a, b, edits):
         return True
-    x, y = (re.sub(UNSPACED, r" \1 ", text).encode().split() for text in (a, b))
+    x, y = ((text if text.isascii() else re.sub(UNSPACED, r" \1 ", text)).encode().split() for text in (a, b))
     allowed = max(len(x), len(y)) // WORDS_AN_EDIT
     return allowed > 0 and within(x, y, allowed)
 
@@ -188,6 +217,8 @@ def within(a: Sequence, b: Sequence, edits: int) -> bool:
     # Column j of the table holds rows j - edits to j + edits, lowest bit first, as steps up or down from row to row.
     full = (1 << 2 * edits + 1) - 1
     up, down, distance = full >> edits << edits, 0, edits
+    # Down the diagonal the distance never falls; each of the columns after that can lower it by one.
+    most = 2 * edits - (len(tall) - len(wide))
     for j, letter in enumerate(wide, 1):
         shift = j - edits - 1
         match = places.get(letter, 0)
@@ -196,6 +227,8 @@ def within(a: Sequence, b: Sequence, edits: int) -> bool:
         right_up, right_down = (down | ~(free | up)) & full, free & up
         if j + edits <= len(tall):
             distance += not free >> 2 * edits & 1
+            if distance > most:
+                return False
         else:  # the last row is inside the band: follow it to the right
             last = len(tall) - j + edits
             distance += (right_up >> last & 1) - (right_down >> last & 1)
@@ -213,19 +246,19 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS, shortest: int = SHORTEST
              .filter(F.length("col") >= least)
              .select("doc_id", F.col("pos").alias("line_no"), F.unhex(F.md5("col")).alias("id"), F.col("col").alias("text")))
 
-    long = lines.filter(F.length("text") >= shortest).select("id", "text")
+    # Buckets have many rows, so they name a line by a short hash; lines that share it are told apart afterwards.
+    long = lines.filter(F.length("text") >= shortest).select("id", F.xxhash64("text").alias("hash"), "text")
 
     # From so many words on, a line within the edits of characters also keeps a passage that is long enough.
     by_passage = max(9 * edits + 7, WORDS_AN_EDIT - 1 + 2 * edits)
-    wide_from = max(2 * WORDS_AN_EDIT, 12 * edits + 10)
 
     def rows(keys: np.ndarray, ids: pa.Array, line: np.ndarray) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), ids.take(pa.array(line))], ["key", "id"])
 
     def filed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[bytes] = set()
+        seen: set[int] = set()
         for batch in batches:
-            ids, new = batch.column("id").to_pylist(), []
+            ids, new = batch.column("hash").to_pylist(), []
             for i, line in enumerate(ids):
                 if line not in seen:
                     seen.add(line)
@@ -233,10 +266,10 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS, shortest: int = SHORTEST
             if len(seen) > REMEMBERED:
                 seen.clear()
             batch = batch.take(pa.array(new, pa.int64()))
-            for start, texts in slices(batch.column("text"), 1_000_000):
-                ids = batch.column("id").slice(start, len(texts))
+            for start, texts in slices(batch.column("text"), 300_000):
+                ids = batch.column("hash").slice(start, len(texts))
                 hashes, bounds = hashed_words(texts)
-                keys, line = passage_keys(hashes, bounds, wide_from)
+                keys, line = passage_keys(hashes, bounds, edits)
                 yield rows(keys, ids, line)
                 short = pa.array(np.diff(bounds) < by_passage)
                 texts, ids = texts.filter(short), ids.filter(short)
@@ -250,8 +283,18 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS, shortest: int = SHORTEST
         # One pair at a time becomes Python text, as a batch may hold thousands of very long lines.
         return pa.array([same_line(x.as_py(), y.as_py(), edits) for x, y in zip(a, b)], pa.bool_())
 
-    members = long.mapInArrow(filed, "key long, id binary")
-    found = link(members, long, likely(edits), same, trait=line_counts)
+    shared = cut_lineage(long.select("hash", "text").mapInArrow(filed, "key long, id long").repartition("key")
+                         .sortWithinPartitions("key").mapInArrow(shared_keys, "key long, id long").distinct())
+    size = shared.groupBy("key").agg(F.count("*").alias("n"))
+    met = shared.join(size, "key").groupBy(F.col("id").alias("hash")).agg(F.sum("n").alias("met"))
+    texts = cut_lineage(long.join(met, "hash").groupBy("hash", F.col("id").alias("line"))
+                        .agg(F.first("text").alias("text"), F.first("met").alias("met"))
+                        .withColumns({"id": F.monotonically_increasing_id(), "trait": line_counts("text")}))
+    open_rows = shared.select("key", F.col("id").alias("hash")).join(texts.select("hash", "id", "trait", "met"), "hash").drop("hash")
+    found = link_open(open_rows, texts.select("id", "text"), likely(edits), same)
+    # As bytes, components are shorter than hashes of lines, so the two can't be equal.
+    found = (found.join(texts.select("id", "line"), "id")
+             .select(F.col("line").alias("id"), F.unhex(F.hex("component")).alias("component")))
     groups = (lines.select("doc_id", "line_no", "id").join(found, "id", "left")
               .select("doc_id", "line_no", F.coalesce("component", "id").alias("line")))
     first = groups.groupBy("line").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.count("*").alias("n"))

@@ -33,15 +33,12 @@ def differing(a: Column, b: Column) -> Column:
 
 
 def link(members: DataFrame, texts: DataFrame, likely: Callable[[Column, Column], Column],
-         alike: Callable[[Column, Column], Column], sketch: Callable[[Column], Column] = F.length,
-         close: Callable[[Column, Column], Column] = lambda a, b: F.lit(True),
-         trait: Callable[[Column], Column] | None = None) -> DataFrame:
+         alike: Callable[[Column, Column], Column], sketch: Callable[[Column], Column],
+         close: Callable[[Column, Column], Column]) -> DataFrame:
     """Components of the texts linked by ``alike``, as ``id, component`` for every id with a link.
 
-    ``members`` has a row ``key, id, trait`` for every bucket of a text. ``likely`` compares two traits and
-    ``alike`` two texts; a pair is linked if both hold. ``close`` compares what ``sketch`` makes of two texts, and must hold
-    for all that are alike. With ``trait``, traits are made from the texts of candidates, and ``members`` has none, which keeps
-    its many rows small. ``texts`` has the ``text`` of every ``id``, and may repeat it.
+    ``members`` has a row ``key, id, trait`` for every bucket of a text; ``texts`` has the ``text`` of every ``id``, and may
+    repeat it. The rest is as in ``link_open``.
     """
     buckets, row = members.repartition("key"), F.struct(*(x for x in members.columns if x != "key"))
     # The whole row goes into the minimum, so both sides of the join read the same shuffle.
@@ -49,11 +46,20 @@ def link(members: DataFrame, texts: DataFrame, likely: Callable[[Column, Column]
                                        F.count("*").alias("n")).filter("low.id < high.id").select("key", "n"))
     open_rows = cut_lineage(buckets.join(full, "key").distinct())
     ids = open_rows.groupBy("id").agg(F.sum("n").alias("met"))
-    traits = [trait(F.col("text")).alias("trait")] if trait else []
-    texts = cut_lineage(texts.join(ids, "id").groupBy("id").agg(F.first("text").alias("text"), F.first("met").alias("met"))
-                        .select("*", *traits))
-    open_rows = open_rows.drop("n").join(texts.drop("text"), "id")
+    texts = cut_lineage(texts.join(ids, "id").groupBy("id").agg(F.first("text").alias("text"), F.first("met").alias("met")))
+    return link_open(open_rows.drop("n").join(texts.drop("text"), "id"), texts, likely, alike, sketch, close)
+
+
+def link_open(open_rows: DataFrame, texts: DataFrame, likely: Callable[[Column, Column], Column],
+              alike: Callable[[Column, Column], Column], sketch: Callable[[Column], Column] | None = None,
+              close: Callable[[Column, Column], Column] | None = None) -> DataFrame:
+    """Components of the texts linked by ``alike``, as ``id, component`` for every id with a link.
 
+    ``open_rows`` has a row ``key, id, trait, met`` for every bucket that a text shares with others, where ``met`` is how many
+    it meets in all its buckets. ``texts`` has the ``text`` of every ``id`` once. ``likely`` compares two traits and
+    ``alike`` two texts; a pair is linked if both hold. ``close`` compares what ``sketch`` makes of two texts, and must hold
+    for all that are alike. Both may be left out where traits already tell most pairs apart.
+    """
     def confirmed(pairs: DataFrame) -> DataFrame:
         first, second = (texts.select(F.col("id").alias(x), F.col("text").alias(f"text_{x}")) for x in "ab")
         return (pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
@@ -72,14 +78,16 @@ def link(members: DataFrame, texts: DataFrame, likely: Callable[[Column, Column]
              .groupBy("key").agg(F.max(F.struct("n", "component")).alias("main"), F.count("*").alias("parts"))
              .filter("parts > 1").select("key", F.col("main.component").alias("main")))
     rows = cut_lineage(rows.join(mixed, "key"))
-    about = (rows.groupBy("id").agg(F.collect_list("key").alias("keys")).join(texts, "id")
-             .select("id", "keys", sketch(F.col("text")).alias("sketch")))
-    rows = cut_lineage(rows.join(about, "id"))
+    once = F.lit(True)
+    if sketch:
+        about = (rows.groupBy("id").agg(F.collect_list("key").alias("keys")).join(texts, "id")
+                 .select("id", "keys", sketch(F.col("text")).alias("sketch")))
+        rows = cut_lineage(rows.join(about, "id"))
+        once = ((F.array_min(F.array_intersect("x.keys", "y.keys")) == F.col("x.key"))
+                & close(F.col("x.sketch"), F.col("y.sketch")))
     x, y = rows.filter("component != main").alias("x"), rows.alias("y")
     across = (x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.component") != F.col("y.component"))
                      & ((F.col("y.component") == F.col("y.main")) | (F.col("x.id") < F.col("y.id")))
-                     & likely(F.col("x.trait"), F.col("y.trait"))
-                     & (F.array_min(F.array_intersect("x.keys", "y.keys")) == F.col("x.key"))
-                     & close(F.col("x.sketch"), F.col("y.sketch")))
+                     & likely(F.col("x.trait"), F.col("y.trait")) & once)
               .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")))
     return components(links.union(confirmed(across)))

@@ -215,6 +215,30 @@ def test_banded_distance():
         assert lines.within(a, b, edits) == (distance(a, b) <= edits)
 
 
+def test_distance_of_unlike_lines_is_given_up_early():
+    looked_up = []
+
+    class Word(int):
+        def __hash__(self):
+            looked_up.append(self)
+            return int(self)
+
+    assert not lines.within([Word(i) for i in range(5_000)], [Word(-i - 2) for i in range(5_000)], 3)
+    assert len(looked_up) < 10_100  # twice each word of one line, and only the first few of the other
+    tall, wide = list(range(300)), [i for i in range(300) if i % 100 != 50]
+    assert lines.within(tall, wide, 3) and not lines.within(tall, wide, 2)
+
+
+def test_rows_of_shared_keys():
+    """A key counts as shared by its different ids, however batches cut its rows."""
+    rows = [(-3, 1), (-3, 1), (0, 2), (0, 5), (0, 2), (0, -9), (4, 7), (4, 7), (6, 7), (6, 8)]
+    for size in range(1, len(rows) + 1):
+        batches = [pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows[i:i + size])], ["key", "id"])
+                   for i in range(0, len(rows), size)]
+        found = {tuple(r.values()) for batch in lines.shared_keys(iter(batches)) for r in batch.to_pylist()}
+        assert found == {(0, 2), (0, 5), (0, -9), (6, 7), (6, 8)}
+
+
 def test_repeated_lines_against_all_pairs(spark):
     rng = random.Random(6)
     pool = [prose(i, 8)[:60] for i in range(12)]
