@@ -1,8 +1,9 @@
 """What changed between two snapshots of a table.
 
-Both snapshots are first summed up by ranges of ids: a count and two sums of row hashes for each range, which Spark
+Both snapshots are first summed up by short ranges of ids: two sums of row hashes for each range, which Spark
 adds up where the rows are read. Ranges with equal sums hold equal rows and go no further, so rows are only shuffled and
-compared where something changed.
+compared where something changed. Unequal ranges are marked in bit maps, one for every 64 ranges, which are small enough to
+reach the rows without moving them.
 """
 
 from __future__ import annotations
@@ -13,22 +14,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.schema import BANK_TABLES, id_column
+from ledgerline.session import stored
 from ledgerline.sources.tables import BankTables
 
 #: Ids in a range.
-RANGE = 1024
+RANGE = 32
+#: Up to so many bit maps, some 100 MB, are sent to every executor; with more, rows are shuffled to meet them.
+MOST_MARKS = 4_000_000
 
 
-def _unequal_ranges(old: DataFrame, new: DataFrame, key: str, size: int) -> DataFrame:
-    """The ranges of ids, as ``range``, whose rows are not the same in both."""
+def unequal_parts(old: DataFrame, new: DataFrame, key: str, size: int = RANGE) -> tuple[DataFrame, DataFrame]:
+    """Both tables without the ranges of ids whose rows are the same in both, and without rows that have no id."""
     row = F.xxhash64(*(F.struct(c) for c in old.columns), *(F.col(c).isNull() for c in old.columns))
+    block, place = F.floor(F.col("_range") / 64), F.pmod("_range", F.lit(64)).cast("int")
 
-    def sums(side: DataFrame) -> DataFrame:
-        return (side.select(F.floor(F.col(key) / size).alias("range"), row.alias("row")).groupBy("range")
-                .agg(F.count("*"), F.sum(F.col("row").bitwiseAND(F.lit(0xFFFFFFFF))), F.sum(F.shiftrightunsigned("row", 32)))
-                .toDF("range", "n", "low", "high"))
+    def ranged(side: DataFrame) -> DataFrame:
+        return side.filter(F.col(key).isNotNull()).withColumn("_range", F.floor(F.col(key) / size))
 
-    return sums(old).union(sums(new)).groupBy("range", "n", "low", "high").count().filter("count = 1").select("range").distinct()
+    def hashes(side: DataFrame, sign: int) -> DataFrame:
+        return (ranged(side).select("_range", row.alias("row"))
+                .select("_range", (sign * F.col("row").bitwiseAND(F.lit(0xFFFFFFFF))).alias("low"),
+                        (sign * F.shiftrightunsigned("row", 32)).alias("high")))
+
+    unequal = (hashes(old, 1).union(hashes(new, -1)).groupBy("_range").agg(F.sum("low").alias("low"), F.sum("high").alias("high"))
+               .filter("low != 0 or high != 0"))
+    marks = stored(unequal.groupBy(block.alias("_block"))
+                   .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), place)).alias("_marks")), "changed-ranges")
+    marks = F.broadcast(marks) if marks.count() <= MOST_MARKS else marks
+
+    def part(side: DataFrame) -> DataFrame:
+        return (ranged(side).withColumn("_block", block).join(marks, "_block")
+                .filter(F.getbit("_marks", place) == 1).select(*side.columns))
+
+    return part(old), part(new)
 
 
 def compare_tables(old: DataFrame, new: DataFrame, key: str, size: int = RANGE) -> DataFrame:
@@ -38,15 +56,18 @@ def compare_tables(old: DataFrame, new: DataFrame, key: str, size: int = RANGE)
     empty unless ``changed``. NULL equals NULL. Repeats of a row count once. Where rows share an id, their values are compared
     as sets. Rows without an id are left out.
     """
-    ranges = _unequal_ranges(old, new, key, size)
+    return compare_parts(*unequal_parts(old, new, key, size), key)
+
+
+def compare_parts(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
+    """``compare_tables`` for what ``unequal_parts`` has left of two tables."""
     columns = sorted(c for c in old.columns if c != key)
 
     def rows(side: DataFrame, name: str) -> DataFrame:
-        side = side.filter(F.col(key).isNotNull()).withColumn("range", F.floor(F.col(key) / size)).join(ranges, "range", "left_semi")
-        # A struct keeps NULL among the values.
+        # Sets of values take more room than the rows they are made of, so rows are shuffled first. A struct keeps NULL among the values.
         values = F.struct(*(F.array_sort(F.collect_set(F.struct(c))).alias(c) for c in columns),
                           F.array_sort(F.collect_set(F.struct(*columns))).alias("_rows"))
-        return side.groupBy(F.col(key).alias("row_id")).agg(values.alias(name))
+        return side.repartition(F.col(key)).groupBy(F.col(key).alias("row_id")).agg(values.alias(name))
 
     both = rows(old, "old").join(rows(new, "new"), "row_id", "full")
     change = (F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "deleted")

@@ -8,9 +8,10 @@ from collections import defaultdict
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerline.operators import customers, posting, reach
-from ledgerline.operators.differences import compare_tables
+from ledgerline.operators.differences import compare_tables, unequal_parts
 from ledgerline.sources.tables import load_bank
 
 
@@ -42,6 +43,14 @@ def test_differences(spark):
     assert compare_tables(df[0], df[0].repartition(3), "id").count() == 0
 
 
+def test_equal_ranges_of_ids_are_not_compared(spark):
+    old = spark.range(50_000).selectExpr("id", "id % 7 as n")
+    new = old.withColumn("n", F.when(F.col("id") % 1000 != 20, F.col("n")))
+    before, after = unequal_parts(old, new, "id")
+    assert before.count() == after.count() == 50 * 32
+    assert before.filter("id % 1000 = 20").count() == 50
+
+
 def test_balances_at_requests(spark, bank):
     folded = posting.fold_outcomes(posting.prepare_commands(bank, bank.card_transactions)).checkpoint()
     moved = defaultdict(list)
