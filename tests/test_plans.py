@@ -5,8 +5,10 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerline.operators import posting, reports, views
+from ledgerline.session import stored
 from ledgerline.sources.tables import load_bank
 
 
@@ -45,3 +47,15 @@ def test_whole_transactions_are_read_once(spark, sf0001, plan):
     """The search for busy cards and counterparts reads only their ids, and does not repeat the steps before a join."""
     lines = _plan(plan(load_bank(spark, sf0001))).splitlines()
     assert sum("FileScan" in line and "transaction_id#" in line for line in lines) == 1
+
+
+def test_stored_steps_leave_no_shuffle_files(spark):
+    files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffles() -> set[str]:
+        return {name for name in files.getAllFiles().mkString(" ").split() if "shuffle_" in name}
+
+    before = shuffles()
+    kept = stored(spark.range(1000).groupBy((F.col("id") % 8).alias("n")).count(), "test")
+    assert shuffles() <= before
+    assert [r["count"] for r in kept.collect()] == [125] * 8
