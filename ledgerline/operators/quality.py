@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.schema import BANK_TABLES, RULES, id_column
+from ledgerline.session import stored
 from ledgerline.sources.tables import BankTables
 
 RULE_NAMES = ["not_null", "type", "enum", "format", "primary_key", "unique", "foreign_key"]
@@ -184,8 +185,8 @@ def audit_changes(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def deduplicated(db: BankTables) -> BankTables:
-    """Each table with exact repeated rows kept once."""
-    return BankTables(**{t: db.table(t).distinct() for t in BANK_TABLES})
+    """Each table with exact repeated rows kept once, stored because every rule reads it again."""
+    return BankTables(**{t: stored(db.table(t).distinct(), "distinct-rows") for t in BANK_TABLES})
 
 
 def quarantine_invalid_rows(db: BankTables) -> tuple[DataFrame, BankTables]:
