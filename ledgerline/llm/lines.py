@@ -14,8 +14,8 @@ lines of 30 words or more, and up to 14 in the longest. Of every few neighbourin
 two lines that share such a passage share a key, wherever it stands. Wider neighbourhoods choose among the
 keys of narrower ones, so lines of different length meet too.
 
-Candidates whose letters and words both differ too much in number are passed over, as an edit changes two
-counts by one at most. The others are confirmed by a bit-parallel edit
+Candidates whose letters or words differ too much in number are passed over, as an edit changes few counts, and
+each by one at most. The others are confirmed by a bit-parallel edit
 distance within a band around the diagonal.
 
 Lines are parted by ``\\n``. Lines shorter than ``shortest`` characters are the same only if
@@ -54,6 +54,8 @@ CIRCLE = np.array([0b0000, 0b0001, 0b0011, 0b0111, 0b1111, 0b1110, 0b1100, 0b100
 #: Numbers that hold the word counts of a line.
 WORD_COUNTS = 4
 COUNTS = ["letters", *(f"words_{i}" for i in range(WORD_COUNTS))]
+#: Ways to draw the line that all others of a bucket are first compared with.
+DRAWS = 8
 INVERSE = np.uint64(pow(int(BASE), -1, 2 ** 64))
 #: Lines that a task remembers, so as to file a line that recurs in its documents only once.
 REMEMBERED = 500_000
@@ -119,6 +121,20 @@ def counts(hashes: np.ndarray, line: np.ndarray, n: int, longs: int) -> np.ndarr
     return (CIRCLE[found & 7] << np.arange(0, 64, 4, dtype=np.uint64)).sum(2, dtype=np.uint64)
 
 
+def numbered(hashes: np.ndarray, line: np.ndarray) -> np.ndarray:
+    """The hashes of words, told apart by how often the word stood in its line before.
+
+    Otherwise the counts of words that a line repeats 8, 16 or 24 times would look like those of words it lacks.
+    """
+    key = hashes + mix(line.astype(np.uint64) + np.uint64(1))
+    order = np.argsort(key, kind="stable")
+    key = key[order]
+    start = np.append(True, key[1:] != key[:-1])[:len(key)]
+    before = np.empty(len(key), np.uint64)
+    before[order] = np.arange(len(key)) - np.flatnonzero(start)[np.cumsum(start) - 1]
+    return mix(hashes + before * BASE)
+
+
 def letter_counts(lines: pa.Array) -> np.ndarray:
     """The packed counts of each line's characters."""
     texts = lines.to_pylist()
@@ -157,13 +173,16 @@ def shared_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def likely(edits: int) -> Callable[[Column, Column], Column]:
-    """Whether two lines may be the same by their packed counts of letters or of words."""
+    """Whether two lines may be the same by their packed counts of letters and words.
+
+    An edit of a character changes the counts of up to four words: one becomes three where an unspaced character is put into it.
+    """
     def apart(a: Column, b: Column, names: list[str]) -> Column:
         return reduce(add, [F.bit_count(a[x].bitwiseXOR(b[x])) for x in names])
 
     def compare(a: Column, b: Column) -> Column:
         allowed = F.floor(F.greatest(a["words"], b["words"]) / WORDS_AN_EDIT)
-        return ((apart(a, b, COUNTS[:1]) <= 2 * edits)
+        return ((apart(a, b, COUNTS[:1]) <= 2 * edits) & (apart(a, b, COUNTS[1:]) <= 4 * edits)
                 | (F.abs(a["words"] - b["words"]) <= allowed) & (apart(a, b, COUNTS[1:]) <= 2 * allowed))
 
     return compare
@@ -176,7 +195,8 @@ def line_counts(lines: pa.Array) -> pa.Array:
     for _, texts in slices(lines, 300_000):
         hashes, bounds = hashed_words(texts)
         size = np.diff(bounds)
-        words = counts(hashes, np.repeat(np.arange(len(size)), size), len(size), WORD_COUNTS)
+        line = np.repeat(np.arange(len(size)), size)
+        words = counts(numbered(hashes, line), line, len(size), WORD_COUNTS)
         out.append(np.column_stack([letter_counts(texts), words, size.astype(np.uint64)]))
     return pa.StructArray.from_arrays([pa.array(x.view(np.int64)) for x in np.ascontiguousarray(np.concatenate(out).T)],
                                       [*COUNTS, "words"])
@@ -285,12 +305,13 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS, shortest: int = SHORTEST
 
     shared = cut_lineage(long.select("hash", "text").mapInArrow(filed, "key long, id long").repartition("key")
                          .sortWithinPartitions("key").mapInArrow(shared_keys, "key long, id long").distinct())
-    size = shared.groupBy("key").agg(F.count("*").alias("n"))
-    met = shared.join(size, "key").groupBy(F.col("id").alias("hash")).agg(F.sum("n").alias("met"))
-    texts = cut_lineage(long.join(met, "hash").groupBy("hash", F.col("id").alias("line"))
-                        .agg(F.first("text").alias("text"), F.first("met").alias("met"))
+    texts = cut_lineage(long.join(shared.select(F.col("id").alias("hash")).distinct(), "hash")
+                        .groupBy("hash", F.col("id").alias("line")).agg(F.first("text").alias("text"))
                         .withColumns({"id": F.monotonically_increasing_id(), "trait": line_counts("text")}))
-    open_rows = shared.select("key", F.col("id").alias("hash")).join(texts.select("hash", "id", "trait", "met"), "hash").drop("hash")
+    # Lines meet most others through passages that many unlike lines quote, so centres are drawn by chance. With few draws, buckets
+    # of the same lines have few different centres.
+    open_rows = (shared.select("key", F.col("id").alias("hash")).join(texts.select("hash", "id", "trait"), "hash")
+                 .select("key", "id", "trait", F.xxhash64(F.pmod("key", F.lit(DRAWS)), "hash").alias("weight")))
     found = link_open(open_rows, texts.select("id", "text"), likely(edits), same)
     # As bytes, components are shorter than hashes of lines, so the two can't be equal.
     found = (found.join(texts.select("id", "line"), "id")

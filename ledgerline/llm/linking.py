@@ -1,7 +1,7 @@
 """Group similar texts without comparing all pairs of a group.
 
 Texts that share a bucket key are candidates. In every bucket, all members are
-first compared with one of them: the one that meets most others over all its buckets, which in a
+first compared with one of them, its centre. By default that is the one that meets most others over all its buckets, which in a
 group of near copies tends to be their common original. Links found so far join texts into
 components. What remains are pairs of a bucket whose ends lie in different
 components; all of these are compared too, each in one of the buckets it shares, so no link between components
@@ -45,8 +45,8 @@ def link(members: DataFrame, texts: DataFrame, likely: Callable[[Column, Column]
     full = (buckets.groupBy("key").agg(F.min(row).alias("low"), F.max(row).alias("high"),
                                        F.count("*").alias("n")).filter("low.id < high.id").select("key", "n"))
     open_rows = cut_lineage(buckets.join(full, "key").distinct())
-    ids = open_rows.groupBy("id").agg(F.sum("n").alias("met"))
-    texts = cut_lineage(texts.join(ids, "id").groupBy("id").agg(F.first("text").alias("text"), F.first("met").alias("met")))
+    ids = open_rows.groupBy("id").agg(F.sum("n").alias("weight"))
+    texts = cut_lineage(texts.join(ids, "id").groupBy("id").agg(F.first("text").alias("text"), F.first("weight").alias("weight")))
     return link_open(open_rows.drop("n").join(texts.drop("text"), "id"), texts, likely, alike, sketch, close)
 
 
@@ -55,8 +55,8 @@ def link_open(open_rows: DataFrame, texts: DataFrame, likely: Callable[[Column,
               close: Callable[[Column, Column], Column] | None = None) -> DataFrame:
     """Components of the texts linked by ``alike``, as ``id, component`` for every id with a link.
 
-    ``open_rows`` has a row ``key, id, trait, met`` for every bucket that a text shares with others, where ``met`` is how many
-    it meets in all its buckets. ``texts`` has the ``text`` of every ``id`` once. ``likely`` compares two traits and
+    ``open_rows`` has a row ``key, id, trait, weight`` for every bucket that a text shares with others; the one with the most
+    weight is the bucket's centre. ``texts`` has the ``text`` of every ``id`` once. ``likely`` compares two traits and
     ``alike`` two texts; a pair is linked if both hold. ``close`` compares what ``sketch`` makes of two texts, and must hold
     for all that are alike. Both may be left out where traits already tell most pairs apart.
     """
@@ -65,7 +65,7 @@ def link_open(open_rows: DataFrame, texts: DataFrame, likely: Callable[[Column,
         return (pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
                 .join(first, "a").join(second, "b").filter(alike(F.col("text_a"), F.col("text_b"))).select("a", "b"))
 
-    centre = open_rows.groupBy("key").agg(F.max(F.struct("met", "id", "trait")).alias("centre"))
+    centre = open_rows.groupBy("key").agg(F.max(F.struct("weight", "id", "trait")).alias("centre"))
     stars = (open_rows.join(centre, "key").filter(F.col("id") != F.col("centre.id"))
              .filter(likely(F.col("trait"), F.col("centre.trait")))
              .select(F.col("id").alias("a"), F.col("centre.id").alias("b")))
@@ -90,4 +90,12 @@ def link_open(open_rows: DataFrame, texts: DataFrame, likely: Callable[[Column,
                      & ((F.col("y.component") == F.col("y.main")) | (F.col("x.id") < F.col("y.id")))
                      & likely(F.col("x.trait"), F.col("y.trait")) & once)
               .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")))
-    return components(links.union(confirmed(across)))
+    # Only components and single texts are joined further, so links inside a component are not gone through again.
+    ends = confirmed(across)
+    for x in "ab":
+        ends = (ends.join(found.select(F.col("id").alias(x), F.col("component").alias("of")), x, "left")
+                .withColumn(x, F.coalesce("of", x)).drop("of"))
+    joined = components(ends).withColumnsRenamed({"id": "part", "component": "whole"})
+    # A component is also one of its own ids, so what is not found yet are single texts.
+    return (found.withColumnRenamed("component", "part").join(joined, "part", "full")
+            .select(F.coalesce("id", "part").alias("id"), F.coalesce("whole", "part").alias("component")))

@@ -131,6 +131,17 @@ def test_likelihood_counts(spark):
         assert got[i].base_score == pytest.approx(sum(math.log10((seen[w] + 1) / total) for w in ws)) and got[i].score < 0
 
 
+def test_line_counts_tell_repeated_words_apart(spark):
+    """Lines may be the same if few edits part them, but not because each repeats its own words 16 times."""
+    words = [w for w in prose(8, 40).split() for _ in range(16)]
+    texts = [" ".join(words), " ".join(w[::-1] + "x" for w in words), " ".join(words[:100] + ["new"] + words[101:]),
+             " ".join(words)[:-3] + "\u6f22" + " ".join(words)[-2:]]
+    rows = spark.createDataFrame(list(enumerate(texts)), "i int, text string").select("i", lines.line_counts("text").alias("t"))
+    pairs = rows.alias("x").join(rows.alias("y"), F.col("x.i") < F.col("y.i"))
+    got = pairs.select("x.i", "y.i", lines.likely(2)(F.col("x.t"), F.col("y.t"))).collect()
+    assert {(x, y): near for x, y, near in got} == {(x, y): 1 not in (x, y) for x in range(4) for y in range(x + 1, 4)}
+
+
 def test_components_of_a_long_path(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(1, 60)] + [(100, 101), (7, 7), (3, 2)], "a long, b long")
     got = {r.id: r.component for r in linking.components(edges).collect()}
